@@ -1,0 +1,17 @@
+"""DuckDB SQL stating the expected result of jobs whose output the input fixes.
+
+Each ``<job>.sql`` file beside this module is a test oracle over views named after the tables.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Map of job name to its oracle SQL text."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return out
