@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what Java's String.trim removes.
 _CTL = r"\x00-\x20"
-_INT_RE = r"^[+-]?[0-9]+$"
-_DECIMAL_RE = rf"^[{_CTL}]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[{_CTL}]*$"
+_INT_RE = r"^[+-]?[0-9]+\z"
+_DECIMAL_RE = rf"^[{_CTL}]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[{_CTL}]*\z"
 
 
 def trim_control(c: Column) -> Column:
     """Remove characters U+0000-U+0020 at both ends; other Unicode spaces stay."""
-    return F.regexp_replace(c, rf"^[{_CTL}]+|[{_CTL}]+$", "")
+    return F.regexp_replace(c, rf"^[{_CTL}]+|[{_CTL}]+\z", "")
 
 
 def parse_int(tok: Column) -> Column:
@@ -64,7 +64,7 @@ def strict_export(line: Column) -> Column:
     exactly four ``::`` fields. Blank lines, white space or a carriage return inside an id or
     timestamp field, non-ASCII digits, out-of-range ids and NaN or infinite ratings are rejected.
     """
-    fields = F.split(F.regexp_replace(line, "(::)+$", ""), "::")
+    fields = F.split(F.regexp_replace(line, r"(::)+\z", ""), "::")
     n = F.size(fields)
     tok = [F.try_element_at(fields, F.lit(i)) for i in (1, 2, 3, 4)]
     user, item, rating, ts = parse_int(tok[0]), parse_int(tok[1]), parse_rating(tok[2]), parse_long(tok[3])

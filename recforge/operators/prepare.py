@@ -81,7 +81,7 @@ def ratings_from_events(events: DataFrame) -> DataFrame:
     rating = None
     for name, value in EVENT_RATINGS.items():
         rating = (F.when if rating is None else rating.when)(F.col("event_type") == name, F.lit(value))
-    item = F.when(k.rlike(r"^-?[0-9]+$"), k.try_cast("int"))
+    item = F.when(k.rlike(r"^-?[0-9]+\z"), k.try_cast("int"))
     out = events.select(
         F.col("user_id").alias("_user"),
         item.alias("item_id"),

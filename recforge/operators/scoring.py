@@ -40,7 +40,8 @@ def score_pairs(rows: DataFrame, users: DataFrame, items: DataFrame, cold: str =
     return joined.select(*rows.columns, pred.alias("prediction"))
 
 
-def _is_scored(c=F.col("prediction")):
+def _is_scored():
+    c = F.col("prediction")
     return c.isNotNull() & ~F.isnan(c)
 
 
