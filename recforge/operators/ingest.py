@@ -31,7 +31,12 @@ def _parse(df: DataFrame, line_col: str, parser, on_error: str) -> DataFrame:
     parsed = df.withColumn("_p", parser(F.col(line_col)))
     if on_error == "fail":
         fail = F.raise_error(
-            F.concat(F.lit("rejected rating line ("), F.col("_p.reason"), F.lit("): "), F.substring(F.col(line_col), 1, 200))
+            F.concat(
+                F.lit("rejected rating line ("),
+                F.col("_p.reason"),
+                F.lit("): "),
+                F.coalesce(F.substring(F.col(line_col), 1, 200), F.lit("<null>")),
+            )
         )
         parsed = parsed.withColumn("_p", F.when(F.col("_p.reason").isNull(), F.col("_p")).otherwise(fail))
     return parsed
