@@ -1,4 +1,4 @@
-"""Rating-line parsers as column expressions.
+"""Rating-line parsers.
 
 Three dialects exist in the wild:
 
@@ -8,14 +8,17 @@ Three dialects exist in the wild:
   topic payloads): trim control characters and spaces at both ends, split on runs of the
   separator, drop empty tokens, use the first three tokens and an optional fourth as timestamp.
 
-Each parser returns a struct ``(user_id, item_id, rating, ts, reason)``; ``reason`` is null for an
-accepted line and a short label for a rejected one, so one pass yields both the typed rows and the
-quarantine.
+:func:`parse` adds ``user_id, item_id, rating, ts, reason`` to a DataFrame; ``reason`` is null
+for an accepted line and a short label for a rejected one, so one pass yields both the typed rows
+and the quarantine. The work is laid out as successive projections (tokens, then typed fields,
+then the verdict) so every regular expression runs once per line: Catalyst keeps projections
+apart rather than duplicate non-trivial expressions, and each stage stays inside whole-stage
+code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020: what Java's String.trim removes.
@@ -23,94 +26,82 @@ _CTL = r"\x00-\x20"
 _INT_RE = r"^[+-]?[0-9]+\z"
 _DECIMAL_RE = rf"^[{_CTL}]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[{_CTL}]*\z"
 
+PARSED_COLUMNS = ["user_id", "item_id", "rating", "ts", "reason"]
+
 
 def trim_control(c: Column) -> Column:
     """Remove characters U+0000-U+0020 at both ends; other Unicode spaces stay."""
     return F.regexp_replace(c, rf"^[{_CTL}]+|[{_CTL}]+\z", "")
 
 
-def parse_int(tok: Column) -> Column:
-    """A 32-bit integer token: optional sign and ASCII digits, in range; else null."""
-    return F.when(tok.rlike(_INT_RE), tok.try_cast("int"))
-
+def _int(tok: str, kind: str) -> Column:
+    t = F.col(tok)
+    return F.when(t.rlike(_INT_RE), t.try_cast(kind))
 
-def parse_long(tok: Column) -> Column:
-    """A 64-bit integer token: optional sign and ASCII digits, in range; else null."""
-    return F.when(tok.rlike(_INT_RE), tok.try_cast("bigint"))
 
+def _tokens_strict(line: Column) -> Column:
+    return F.split(F.regexp_replace(line, r"(::)+\z", ""), "::")
 
-def parse_rating(tok: Column) -> Column:
-    """A finite decimal number, exponent allowed, optionally padded with U+0000-U+0020; else null."""
-    value = trim_control(tok).try_cast("double")
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(tok.rlike(_DECIMAL_RE) & finite, value)
 
-
-def _result(user: Column, item: Column, rating: Column, ts: Column, reason: Column) -> Column:
-    ok = reason.isNull()
-    return F.struct(
-        F.when(ok, user).alias("user_id"),
-        F.when(ok, item).alias("item_id"),
-        F.when(ok, rating).alias("rating"),
-        F.when(ok, ts).alias("ts"),
-        reason.alias("reason"),
-    )
+def _tokens_lenient(body: Column, sep: str) -> Column:
+    # Runs of the separator become one, then a separator left at either end is dropped, so the
+    # split yields no empty token.
+    s = "\\" + sep if sep in "\\^$.|?*+()[]{}-" else sep
+    single = F.regexp_replace(body, f"{s}+", sep)
+    return F.split(F.regexp_replace(single, f"^{s}|{s}\\z", ""), s)
 
 
-def strict_export(line: Column) -> Column:
-    """Parse a ``user::item::rating::ts`` line strictly.
+def parse(df: DataFrame, line_col: str, dialect: str) -> DataFrame:
+    """Add ``user_id, item_id, rating, ts, reason`` parsed from ``line_col``.
 
-    The line is used untrimmed; trailing runs of ``::`` are removed, then it must split into
-    exactly four ``::`` fields. Blank lines, white space or a carriage return inside an id or
-    timestamp field, non-ASCII digits, out-of-range ids and NaN or infinite ratings are rejected.
+    ``dialect`` is ``"strict"`` (``::`` export, exactly four well-formed fields), ``"export"``
+    (lenient ``::``) or ``"comma"`` (lenient ``,`` for behaviour logs and topic payloads).
     """
-    fields = F.split(F.regexp_replace(line, r"(::)+\z", ""), "::")
-    n = F.size(fields)
-    tok = [F.try_element_at(fields, F.lit(i)) for i in (1, 2, 3, 4)]
-    user, item, rating, ts = parse_int(tok[0]), parse_int(tok[1]), parse_rating(tok[2]), parse_long(tok[3])
-    reason = (
-        F.when(line.isNull(), F.lit("null line"))
-        .when(line == "", F.lit("blank line"))
-        .when(n < 4, F.lit("too few fields"))
-        .when(n > 4, F.lit("too many fields"))
-        .when(user.isNull(), F.lit("bad user_id"))
-        .when(item.isNull(), F.lit("bad item_id"))
-        .when(rating.isNull(), F.lit("bad rating"))
-        .when(ts.isNull(), F.lit("bad ts"))
+    line = F.col(line_col)
+    if dialect == "strict":
+        staged = df.withColumn("__p_blank", line == "").withColumn("__p_tok", _tokens_strict(line))
+        min_fields, max_fields = 4, 4
+    elif dialect in ("export", "comma"):
+        sep = ":" if dialect == "export" else ","
+        staged = df.withColumn("__p_body", trim_control(line))
+        staged = staged.withColumn("__p_blank", F.col("__p_body") == "").withColumn("__p_tok", _tokens_lenient(F.col("__p_body"), sep))
+        staged = staged.drop("__p_body")
+        min_fields, max_fields = 3, None
+    else:
+        raise ValueError(f"unknown dialect {dialect!r}")
+    tok = F.col("__p_tok")
+    staged = staged.select(
+        "*",
+        F.size(tok).alias("__p_n"),
+        *[F.try_element_at(tok, F.lit(i)).alias(f"__p_t{i}") for i in (1, 2, 3, 4)],
+    ).drop("__p_tok")
+    staged = staged.select(
+        "*",
+        _int("__p_t1", "int").alias("__p_u"),
+        _int("__p_t2", "int").alias("__p_i"),
+        F.when(F.col("__p_t3").rlike(_DECIMAL_RE), trim_control(F.col("__p_t3")).try_cast("double")).alias("__p_r"),
+        _int("__p_t4", "bigint").alias("__p_ts"),
     )
-    return _result(user, item, rating, ts, reason)
-
-
-def lenient(line: Column, sep: str) -> Column:
-    """Parse a line leniently with separator character ``sep`` (``:`` or ``,``).
-
-    Trims U+0000-U+0020 at both ends, splits on runs of ``sep``, drops empty tokens and needs at
-    least three tokens. Tokens 1-2 are 32-bit ids (not trimmed), token 3 a finite decimal rating,
-    token 4 the timestamp when it is a valid 64-bit integer (else null); later tokens are ignored.
-    """
-    if len(sep) != 1:
-        raise ValueError("the lenient separator is a single character")
-    body = trim_control(line)
-    tokens = F.filter(F.split(body, "[" + ("\\" + sep if sep in "\\^-]" else sep) + "]+"), lambda t: t != "")
-    n = F.size(tokens)
-    tok = [F.try_element_at(tokens, F.lit(i)) for i in (1, 2, 3, 4)]
-    user, item, rating, ts = parse_int(tok[0]), parse_int(tok[1]), parse_rating(tok[2]), parse_long(tok[3])
-    reason = (
-        F.when(line.isNull(), F.lit("null line"))
-        .when(body == "", F.lit("blank line"))
-        .when(n < 3, F.lit("too few fields"))
-        .when(user.isNull(), F.lit("bad user_id"))
-        .when(item.isNull(), F.lit("bad item_id"))
-        .when(rating.isNull(), F.lit("bad rating"))
+    n, r = F.col("__p_n"), F.col("__p_r")
+    bad_rating = r.isNull() | F.isnan(r) | (F.abs(r) == F.lit(float("inf")))
+    reason = F.when(line.isNull(), F.lit("null line")).when(F.col("__p_blank"), F.lit("blank line"))
+    reason = reason.when(n < min_fields, F.lit("too few fields"))
+    if max_fields is not None:
+        reason = reason.when(n > max_fields, F.lit("too many fields"))
+    reason = reason.when(F.col("__p_u").isNull(), F.lit("bad user_id")).when(F.col("__p_i").isNull(), F.lit("bad item_id"))
+    reason = reason.when(bad_rating, F.lit("bad rating"))
+    if dialect == "strict":
+        reason = reason.when(F.col("__p_ts").isNull(), F.lit("bad ts"))
+    ok = reason.isNull()
+    fields = F.struct(
+        F.when(ok, F.col("__p_u")).alias("user_id"),
+        F.when(ok, F.col("__p_i")).alias("item_id"),
+        F.when(ok, F.col("__p_r")).alias("rating"),
+        F.when(ok, F.col("__p_ts")).alias("ts"),
+        reason.alias("reason"),
     )
-    return _result(user, item, rating, ts, reason)
-
-
-def lenient_export(line: Column) -> Column:
-    """Lenient parser for ``::`` export lines (runs of ``:`` separate fields)."""
-    return lenient(line, ":")
-
-
-def comma_line(line: Column) -> Column:
-    """Lenient parser for comma-separated behaviour-log lines and topic payloads."""
-    return lenient(line, ",")
+    # The parsed fields leave through a one-row generator: a filter on them (accepted or
+    # rejected) then stays above the parse instead of being pushed below it with every stage
+    # inlined into its condition.
+    out = staged.select(*df.columns, F.inline(F.array(fields)))
+    return out

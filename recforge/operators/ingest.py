@@ -25,51 +25,40 @@ class Parsed(NamedTuple):
     rejected: DataFrame
 
 
-def _parse(df: DataFrame, line_col: str, parser, on_error: str) -> DataFrame:
+def _parse(df: DataFrame, line_col: str, dialect: str, on_error: str) -> DataFrame:
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    parsed = df.withColumn("_p", parser(F.col(line_col)))
+    parsed = parsing.parse(df, line_col, dialect)
     if on_error == "fail":
-        fail = F.raise_error(
-            F.concat(
-                F.lit("rejected rating line ("),
-                F.col("_p.reason"),
-                F.lit("): "),
-                F.coalesce(F.substring(F.col(line_col), 1, 200), F.lit("<null>")),
-            )
+        message = F.concat(
+            F.lit("rejected rating line ("),
+            F.col("reason"),
+            F.lit("): "),
+            F.coalesce(F.substring(F.col(line_col), 1, 200), F.lit("<null>")),
         )
-        parsed = parsed.withColumn("_p", F.when(F.col("_p.reason").isNull(), F.col("_p")).otherwise(fail))
+        parsed = parsed.withColumn("reason", F.when(F.col("reason").isNull(), F.col("reason")).otherwise(F.raise_error(message)))
     return parsed
 
 
 def _split(parsed: DataFrame, line_col: str, keep: list[str]) -> Parsed:
-    accepted = parsed.where(F.col("_p.reason").isNull()).select(
-        *keep,
-        F.col("_p.user_id").alias("user_id"),
-        F.col("_p.item_id").alias("item_id"),
-        F.col("_p.rating").alias("rating"),
-        F.col("_p.ts").alias("ts"),
-    )
-    rejected = parsed.where(F.col("_p.reason").isNotNull()).select(*keep, line_col, F.col("_p.reason").alias("reason"))
+    accepted = parsed.where(F.col("reason").isNull()).select(*keep, *RATING_COLS)
+    rejected = parsed.where(F.col("reason").isNotNull()).select(*keep, line_col, "reason")
     return Parsed(accepted, rejected)
 
 
 def parse_export_strict(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     """Strict ``::`` parse of ``line_no, line`` rows into ``line_no, user_id, item_id, rating, ts``."""
-    parsed = _parse(lines, "line", parsing.strict_export, on_error)
-    return _split(parsed, "line", ["line_no"])
+    return _split(_parse(lines, "line", "strict", on_error), "line", ["line_no"])
 
 
 def parse_export_lenient(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     """Lenient ``::`` parse of ``line_no, line`` rows; ``ts`` is null when absent or malformed."""
-    parsed = _parse(lines, "line", parsing.lenient_export, on_error)
-    return _split(parsed, "line", ["line_no"])
+    return _split(_parse(lines, "line", "export", on_error), "line", ["line_no"])
 
 
 def parse_history(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
     """Comma parse of behaviour-log rows ``log_file, line``; exact repeats stay repeated."""
-    parsed = _parse(lines, "line", parsing.comma_line, on_error)
-    return _split(parsed, "line", ["log_file"])
+    return _split(_parse(lines, "line", "comma", on_error), "line", ["log_file"])
 
 
 def parse_messages(messages: DataFrame, on_error: str = "quarantine") -> Parsed:
@@ -78,19 +67,11 @@ def parse_messages(messages: DataFrame, on_error: str = "quarantine") -> Parsed:
     Accepted: ``topic_partition, msg_offset, user_id, item_id, rating, ts, msg_time``.
     Rejected: ``topic_partition, msg_offset, msg_value, reason``.
     """
-    parsed = _parse(messages, "msg_value", parsing.comma_line, on_error)
-    accepted = parsed.where(F.col("_p.reason").isNull()).select(
-        "topic_partition",
-        "msg_offset",
-        F.col("_p.user_id").alias("user_id"),
-        F.col("_p.item_id").alias("item_id"),
-        F.col("_p.rating").alias("rating"),
-        F.col("_p.ts").alias("ts"),
-        "msg_time",
-    )
-    rejected = parsed.where(F.col("_p.reason").isNotNull()).select(
-        "topic_partition", "msg_offset", "msg_value", F.col("_p.reason").alias("reason")
+    parsed = _parse(messages, "msg_value", "comma", on_error)
+    accepted = parsed.where(F.col("reason").isNull()).select(
+        "topic_partition", "msg_offset", *RATING_COLS, "msg_time"
     )
+    rejected = parsed.where(F.col("reason").isNotNull()).select("topic_partition", "msg_offset", "msg_value", "reason")
     return Parsed(accepted, rejected)
 
 
@@ -104,9 +85,8 @@ def validate_export(lines: DataFrame) -> DataFrame:
 
     ``n_lines, n_accepted, n_rejected, first_rejected_line_no, verdict`` ('pass' or 'fail').
     """
-    reason = parsing.strict_export(F.col("line")).getField("reason")
-    rejected = reason.isNotNull()
-    return lines.agg(
+    rejected = F.col("reason").isNotNull()
+    return parsing.parse(lines, "line", "strict").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(~rejected).alias("n_accepted"),
         F.count_if(rejected).alias("n_rejected"),

@@ -150,12 +150,11 @@ def history_file_report(lines: DataFrame) -> DataFrame:
     once per distinct line.
     """
     distinct_lines = lines.groupBy("log_file", "line").agg(F.count(F.lit(1)).alias("_n"))
-    p = parsing.comma_line(F.col("line"))
-    parsed = distinct_lines.select(
+    parsed = parsing.parse(distinct_lines, "line", "comma").select(
         "log_file", "_n",
-        p.getField("reason").isNull().alias("_ok"),
+        F.col("reason").isNull().alias("_ok"),
         (F.coalesce(parsing.trim_control(F.col("line")), F.lit("")) == "").alias("_blank"),
-        p.getField("ts").alias("_ts"),
+        F.col("ts").alias("_ts"),
     )
     return parsed.groupBy("log_file").agg(
         F.sum("_n").cast("bigint").alias("n_lines"),
