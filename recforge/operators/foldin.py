@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recforge.functions.vectors import usable
+from recforge.operators.sizing import maybe_broadcast
 
 # Task code of this module is shipped by value, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,7 +39,7 @@ def normal_equation_sums(ratings: DataFrame, fixed: DataFrame, key: str, fixed_k
     f = fixed.where(usable(F.col("features"), rank)).select(
         F.col("id").alias(fixed_key), *[F.col("features")[j].cast("double").alias(f"y{j}") for j in range(rank)]
     )
-    rows = ratings.select(key, fixed_key, "rating").join(f, fixed_key)
+    rows = ratings.select(key, fixed_key, "rating").join(maybe_broadcast(f, 8 * rank + 48), fixed_key)
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(F.col(f"y{p}") * F.col(f"y{q}")).alias(f"a_{p}_{q}") for p, q in _pairs(rank)]
     aggs += [F.sum(F.col("rating") * F.col(f"y{p}")).alias(f"b_{p}") for p in range(rank)]

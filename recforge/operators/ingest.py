@@ -110,15 +110,18 @@ def quality_report(parses: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
         [a.select(F.lit(s).alias("source"), "user_id", "item_id", "ts") for s, _, a in parses],
     )
     rows = totals.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
-    acc = accepted.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_accepted"), F.count_if(F.col("ts").isNull()).alias("n_null_ts")
+    # One shuffle of accepted rows, reduced map-side to one row per (source, user, item).
+    pairs = accepted.groupBy("source", "user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("ts").isNull()).alias("_null_ts")
     )
-    users = distinct_count(accepted, ["source"], ["user_id"], "n_users")
-    items = distinct_count(accepted, ["source"], ["item_id"], "n_items")
-    pairs = distinct_count(accepted, ["source"], ["user_id", "item_id"], "n_pairs")
-    out = rows
-    for part in (acc, users, items, pairs):
-        out = out.join(part, "source", "left")
+    acc = pairs.groupBy("source").agg(
+        F.sum("_n").cast("bigint").alias("n_accepted"),
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.sum("_null_ts").cast("bigint").alias("n_null_ts"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("item_id").alias("n_items"),
+    )
+    out = rows.join(acc, "source", "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         "source",
@@ -130,11 +133,3 @@ def quality_report(parses: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
         F.coalesce("n_pairs", zero).alias("n_pairs"),
         F.coalesce("n_null_ts", zero).alias("n_null_ts"),
     )
-
-
-def distinct_count(df: DataFrame, keys: list[str], cols: list[str], name: str) -> DataFrame:
-    """Distinct non-null ``cols`` per ``keys``, deduplicated first so hot keys combine map-side."""
-    present = df
-    for c in cols:
-        present = present.where(F.col(c).isNotNull())
-    return present.select(*keys, *cols).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -11,28 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recforge.functions import parsing
-from recforge.operators.ingest import distinct_count
+from recforge.operators.sizing import maybe_broadcast
 
 
 def ratings_profile(unified: DataFrame) -> DataFrame:
-    """Per source: rows, distinct users, items and pairs, repeated pairs and rating spread."""
-    base = unified.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.min("rating").alias("rating_min"),
-        F.max("rating").alias("rating_max"),
-        F.avg("rating").alias("rating_mean"),
-        F.var_pop("rating").alias("rating_var"),
-    )
-    pairs = unified.groupBy("source", "user_id", "item_id").agg(F.count(F.lit(1)).alias("_n"))
-    pair_stats = pairs.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.count_if(F.col("_n") >= 2).alias("n_repeated_pairs")
-    )
-    users = distinct_count(pairs, ["source"], ["user_id"], "n_users")
-    items = distinct_count(pairs, ["source"], ["item_id"], "n_items")
-    out = base.join(pair_stats, "source").join(users, "source").join(items, "source")
-    return out.select(
-        "source", "n_rows", "n_users", "n_items", "n_pairs", "n_repeated_pairs",
-        "rating_min", "rating_max", "rating_mean", "rating_var",
+    """Per source: rows, distinct users, items and pairs, repeated pairs and rating spread.
+
+    One scan: rows are first reduced to one row per (source, user, item) holding the count,
+    sum, sum of squares, min and max of its ratings (combined map-side); every figure is then
+    derived from those pair rows, which Spark shuffles once and reuses for the distinct ids.
+    """
+    pairs = unified.groupBy("source", "user_id", "item_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("rating").alias("_s"),
+        F.sum(F.col("rating") * F.col("rating")).alias("_s2"),
+        F.min("rating").alias("_min"),
+        F.max("rating").alias("_max"),
+    )
+    n = F.sum("_n")
+    mean = F.sum("_s") / n
+    # Several distinct counts in one aggregate: Spark expands each pair row once per distinct
+    # column and aggregates partially before shuffling, all in one pipeline over one scan.
+    return pairs.groupBy("source").agg(
+        n.cast("bigint").alias("n_rows"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("item_id").alias("n_items"),
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(F.col("_n") >= 2).alias("n_repeated_pairs"),
+        F.min("_min").alias("rating_min"),
+        F.max("_max").alias("rating_max"),
+        mean.alias("rating_mean"),
+        F.greatest(F.lit(0.0), F.sum("_s2") / n - mean * mean).alias("rating_var"),
     )
 
 
@@ -99,47 +108,36 @@ def cold_start_report(unified: DataFrame, user_ids: DataFrame, item_ids: DataFra
     to distinct (source, user, item) with a count, so the joins see each pair once.
     """
     pairs = unified.groupBy("source", "user_id", "item_id").agg(F.count(F.lit(1)).alias("_n"))
-    known_u = user_ids.select(F.col("id").alias("user_id"), F.lit(True).alias("_ku")).distinct()
-    known_i = item_ids.select(F.col("id").alias("item_id"), F.lit(True).alias("_ki")).distinct()
-    flagged = pairs.join(known_u, "user_id", "left").join(known_i, "item_id", "left").select(
-        "source", "user_id", "item_id", "_n",
-        F.col("_ku").isNull().alias("cold_user"), F.col("_ki").isNull().alias("cold_item"),
-    )
-    rows = flagged.groupBy("source").agg(
+    known_u = maybe_broadcast(user_ids.select(F.col("id").alias("user_id"), F.lit(True).alias("_ku")).distinct(), 24)
+    known_i = maybe_broadcast(item_ids.select(F.col("id").alias("item_id"), F.lit(True).alias("_ki")).distinct(), 24)
+    flagged = pairs.join(known_u, "user_id", "left").join(known_i, "item_id", "left")
+    cu, ci = F.col("_ku").isNull(), F.col("_ki").isNull()
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0)).cast("bigint")
+
+    return flagged.groupBy("source").agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
-        F.coalesce(F.sum(F.when(F.col("cold_user"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_cold_user"),
-        F.coalesce(F.sum(F.when(F.col("cold_item"), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_cold_item"),
-        F.coalesce(F.sum(F.when(F.col("cold_user") | F.col("cold_item"), F.col("_n"))), F.lit(0))
-        .cast("bigint")
-        .alias("n_cold_any"),
-    )
-    users = distinct_count(flagged.where("cold_user"), ["source"], ["user_id"], "n_users_cold")
-    items = distinct_count(flagged.where("cold_item"), ["source"], ["item_id"], "n_items_cold")
-    zero = F.lit(0).cast("bigint")
-    return rows.join(users, "source", "left").join(items, "source", "left").select(
-        "source", "n_rows", "n_cold_user", "n_cold_item", "n_cold_any",
-        F.coalesce("n_users_cold", zero).alias("n_users_cold"),
-        F.coalesce("n_items_cold", zero).alias("n_items_cold"),
+        rows_where(cu).alias("n_cold_user"),
+        rows_where(ci).alias("n_cold_item"),
+        rows_where(cu | ci).alias("n_cold_any"),
+        F.count_distinct(F.when(cu, F.col("user_id"))).alias("n_users_cold"),
+        F.count_distinct(F.when(ci, F.col("item_id"))).alias("n_items_cold"),
     )
 
 
 def audience_coverage(audience: DataFrame, user_ids: DataFrame) -> DataFrame:
     """Per list: entries, guest entries, distinct users and how many of them the model knows."""
-    entries = audience.groupBy("list_name").agg(
-        F.count(F.lit(1)).alias("n_entries"), F.count_if(F.col("user_id").isNull()).alias("n_null")
-    )
-    members = audience.where(F.col("user_id").isNotNull()).select("list_name", "user_id").distinct()
     known = user_ids.select(F.col("id").alias("user_id"), F.lit(True).alias("_known")).distinct()
-    flagged = members.join(known, "user_id", "left")
-    users = flagged.groupBy("list_name").agg(
-        F.count(F.lit(1)).alias("n_users"), F.count_if(F.col("_known").isNotNull()).alias("n_known")
-    )
-    zero = F.lit(0).cast("bigint")
-    return entries.join(users, "list_name", "left").select(
-        "list_name", "n_entries", "n_null",
-        F.coalesce("n_users", zero).alias("n_users"),
-        F.coalesce("n_known", zero).alias("n_known"),
-        (F.coalesce("n_users", zero) - F.coalesce("n_known", zero)).alias("n_unknown"),
+    flagged = audience.select("list_name", "user_id").join(known, "user_id", "left")
+    n_users = F.count_distinct("user_id")
+    n_known = F.count_distinct(F.when(F.col("_known").isNotNull(), F.col("user_id")))
+    return flagged.groupBy("list_name").agg(
+        F.count(F.lit(1)).alias("n_entries"),
+        F.count_if(F.col("user_id").isNull()).alias("n_null"),
+        n_users.alias("n_users"),
+        n_known.alias("n_known"),
+        (n_users - n_known).alias("n_unknown"),
     )
 
 

@@ -2,8 +2,9 @@
 
 A prediction is the dot product of the user's and the item's vectors (double precision, no
 clamping). Factor tables are ``id, features``. Joins are plain equi-joins: Catalyst broadcasts a
-factor table when its size is under the broadcast threshold and otherwise shuffles both sides,
-with adaptive execution splitting skewed keys such as a very active account.
+factor table after counting it against a broadcast budget (a catalogue of items usually fits, so
+the ratings are never shuffled by item); a side beyond the budget is joined by shuffling both
+sides, where adaptive execution splits skewed keys such as a very active account.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recforge.functions.vectors import dot
+from recforge.operators.sizing import factor_row_bytes, maybe_broadcast
 
 
-def _sides(users: DataFrame, items: DataFrame):
-    u = users.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
-    i = items.select(F.col("id").alias("item_id"), F.col("features").alias("_if"))
+def _sides(users: DataFrame, items: DataFrame, rank: int):
+    """Factor tables keyed for the join; each is broadcast when its checked size fits."""
+    row = factor_row_bytes(rank)
+    u = maybe_broadcast(users.select(F.col("id").alias("user_id"), F.col("features").alias("_uf")), row)
+    i = maybe_broadcast(items.select(F.col("id").alias("item_id"), F.col("features").alias("_if")), row)
     return u, i
 
 
@@ -26,7 +30,7 @@ def score_pairs(rows: DataFrame, users: DataFrame, items: DataFrame, cold: str =
     ``cold="nan"`` keeps rows whose user or item has no vector, with NaN; ``cold="drop"`` drops
     them. A prediction is null when both vectors exist but differ in length or hold a null.
     """
-    u, i = _sides(users, items)
+    u, i = _sides(users, items, rank)
     if cold == "drop":
         joined = rows.join(u, "user_id").join(i, "item_id")
         pred = dot(F.col("_uf"), F.col("_if"), rank)

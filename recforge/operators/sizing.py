@@ -26,3 +26,4 @@ def fits(df: DataFrame, row_bytes: int, budget: int = BROADCAST_BUDGET) -> bool:
 def maybe_broadcast(df: DataFrame, row_bytes: int, budget: int = BROADCAST_BUDGET) -> DataFrame:
     """``broadcast(df)`` when it fits the budget, else ``df`` unchanged (shuffle join)."""
     return F.broadcast(df) if fits(df, row_bytes, budget) else df
+
