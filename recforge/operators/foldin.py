@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from recforge.functions.vectors import usable
 from recforge.operators.sizing import maybe_broadcast
+from recforge.sources.paths import ensure_checkpoint_dir
 
 # Task code of this module is shipped by value, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -96,9 +97,12 @@ def warm_start(
 
     Each iteration solves items from the current users, then users from the new items; an id
     with no usable row keeps its vector. Vectors not of length ``rank`` or holding nulls count
-    as absent. Each half-step is checkpointed to cut the lineage. Returns (users, items) as
+    as absent. The ratings are parsed once and kept for all half-steps; each half-step is
+checkpointed to cut the lineage. Returns (users, items) as
     ``id, features ARRAY<DOUBLE>``.
     """
+    ensure_checkpoint_dir(ratings.sparkSession)
+    ratings = ratings.select("user_id", "item_id", "rating").persist()
     u = users.where(usable(F.col("features"), rank)).select("id", F.col("features").cast("array<double>").alias("features"))
     i = items.where(usable(F.col("features"), rank)).select("id", F.col("features").cast("array<double>").alias("features"))
     for _ in range(iterations):
@@ -106,4 +110,5 @@ def warm_start(
         i = new_i.unionByName(i.join(new_i.select("id"), "id", "left_anti")).checkpoint()
         new_u = fold_in(ratings, i, "user", rank, reg).withColumnRenamed("user_id", "id")
         u = new_u.unionByName(u.join(new_u.select("id"), "id", "left_anti")).checkpoint()
+    ratings.unpersist()
     return u, i

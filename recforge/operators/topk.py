@@ -96,11 +96,14 @@ def _matrix(batch_col: pa.Array, rank: int) -> np.ndarray:
 
 
 def _collect_side(df: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bring a size-checked side to the driver as (sorted ids, dense float64 matrix)."""
-    table = df.orderBy("id").toArrow()
+    """Bring a size-checked side to the driver as (ids ascending, dense float64 matrix)."""
+    table = df.select("id", "features").toArrow()
     ids = table.column("id").to_numpy().astype(np.int32)
-    feats = table.column("features").combine_chunks()
-    return ids, _matrix(feats, rank) if len(ids) else np.empty((0, rank))
+    if len(ids) == 0:
+        return ids, np.empty((0, rank))
+    mat = _matrix(table.column("features").combine_chunks(), rank)
+    order = np.argsort(ids, kind="stable")
+    return ids[order], mat[order]
 
 
 def _stream_queries(queries: DataFrame, bc, k: int, rank: int, approx_extra: int) -> DataFrame:

@@ -413,5 +413,7 @@ def recommend_new_users_fold_in(spark: SparkSession, base: str) -> DataFrame:
         )
     )
     rows = unified(spark, base).join(new_users, "user_id", "left_semi")
-    vectors = foldin.fold_in(rows, items, "user", RANK, LAMBDA).withColumnRenamed("user_id", "id")
+    paths.ensure_checkpoint_dir(spark)
+    # Checkpointed so the fold-in runs once although top-N counts and reads its input.
+    vectors = foldin.fold_in(rows, items, "user", RANK, LAMBDA).withColumnRenamed("user_id", "id").checkpoint()
     return topk.recommend_items(vectors, items, TOP_N, RANK)
