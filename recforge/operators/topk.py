@@ -36,6 +36,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QUERY_BLOCK = 1024
 CANDIDATE_BLOCK = 8192
+# Up to this many queries are broadcast and merged across tasks; each task then emits at most
+# FEW_QUERIES x N rows.
+FEW_QUERIES = 4096
 
 _OUT_SCHEMA = "qid int, rank int, cid int, score double"
 _PARTIAL_SCHEMA = "qid int, cid int, score double"
@@ -73,7 +76,7 @@ def _block_top(qmat, cids, cmat, k, approx_extra):
     q_lo = qmat.astype(np.float32) if low else qmat
     for start in range(0, len(cids), CANDIDATE_BLOCK):
         c_blk = cmat[start : start + CANDIDATE_BLOCK]
-        c_lo = c_blk.astype(np.float32) if low else c_blk
+        c_lo = c_blk.astype(np.float32) if low else c_blk.astype(np.float64)
         s = q_lo @ c_lo.T
         bi, bs = select_top(s.astype(np.float64), cids[start : start + CANDIDATE_BLOCK], fetch)
         if best_i is None:
@@ -85,23 +88,26 @@ def _block_top(qmat, cids, cmat, k, approx_extra):
     if low:
         # Re-score the shortlisted candidates exactly in double and keep the best k.
         pos = np.searchsorted(cids, best_i)
-        exact = np.einsum("qr,qkr->qk", qmat, cmat[pos])
+        exact = np.einsum("qr,qkr->qk", qmat, cmat[pos].astype(np.float64))
         best_i, best_s = select_top(exact, best_i, k)
     return best_i, best_s
 
 
-def _matrix(batch_col: pa.Array, rank: int) -> np.ndarray:
+def _matrix(batch_col: pa.Array, rank: int, keep_precision: bool = False) -> np.ndarray:
+    """Dense matrix of a list column; float vectors may stay float32 (exact) to save memory."""
     values = batch_col.flatten().to_numpy(zero_copy_only=False)
-    return values.astype(np.float64).reshape(-1, rank)
+    if not (keep_precision and values.dtype == np.float32):
+        values = values.astype(np.float64)
+    return values.reshape(-1, rank)
 
 
 def _collect_side(df: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bring a size-checked side to the driver as (ids ascending, dense float64 matrix)."""
+    """Bring a size-checked side to the driver as (ids ascending, dense matrix)."""
     table = df.select("id", "features").toArrow()
     ids = table.column("id").to_numpy().astype(np.int32)
     if len(ids) == 0:
         return ids, np.empty((0, rank))
-    mat = _matrix(table.column("features").combine_chunks(), rank)
+    mat = _matrix(table.column("features").combine_chunks(), rank, keep_precision=True)
     order = np.argsort(ids, kind="stable")
     return ids[order], mat[order]
 
@@ -200,7 +206,7 @@ def top_k(
     n_q, n_c = q.count(), c.count()
     if n_q == 0 or n_c == 0:
         return spark.createDataFrame([], _OUT_SCHEMA)
-    if n_q <= n_c and n_q * row_bytes <= budget and approx_extra == 0:
+    if n_q <= min(n_c, FEW_QUERIES) and approx_extra == 0:
         bc = sc.broadcast(_collect_side(q.withColumnRenamed("qid", "id"), rank))
         return _rerank(_stream_candidates(c, bc, k, rank), k)
     chunks = max(1, math.ceil(n_c * row_bytes / budget))
