@@ -45,8 +45,11 @@ def messages(spark: SparkSession, base: str) -> ingest.Parsed:
 
 
 def ingest_strict_ratings(spark: SparkSession, base: str) -> DataFrame:
-    """Typed rows of the export under the strict ``::`` format."""
-    return export_strict(spark, base).accepted
+    """Typed rows of the export under the strict ``::`` format, written as a table with its
+    quarantine and read back."""
+    out = paths.new_run_dir(spark, "ingest_strict_ratings")
+    ratings, _ = programs.write_ingest(export_strict(spark, base), out)
+    return ratings
 
 
 def strict_ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -137,7 +140,7 @@ def unified_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:
     """Strict rows with ``is_train`` from a seeded md5 of the pair (about 80/20)."""
-    return prepare.split_train_test(ingest_strict_ratings(spark, base))
+    return prepare.split_train_test(export_strict(spark, base).accepted)
 
 
 def merge_history_with_batch(spark: SparkSession, base: str) -> DataFrame:

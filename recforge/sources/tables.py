@@ -9,9 +9,21 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Declared schemas of the input tables; files are read with these, never with inferred ones.
+SCHEMAS = {
+    "rating_lines": "line_no bigint, line string",
+    "history_lines": "log_file string, line string",
+    "rating_messages": "topic_partition int, msg_offset bigint, msg_key string, msg_value string, msg_time timestamp",
+    "user_vectors": "user_id bigint, features array<float>",
+    "item_vectors": "item_id bigint, features array<float>",
+    "audience": "list_name string, user_id int, added_at timestamp",
+}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<base>/<name>.parquet``."""
-    return spark.read.parquet(table_path(base, name))
+    """Read table ``name`` stored as ``<base>/<name>.parquet`` (with its declared schema if any)."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    return reader.parquet(table_path(base, name))
 
 
 def rating_lines(spark: SparkSession, base: str) -> DataFrame:
