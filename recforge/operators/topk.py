@@ -68,27 +68,42 @@ def select_top(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray,
     return np.take_along_axis(sel_i, order, 1), np.take_along_axis(sel_s, order, 1)
 
 
-def _block_top(qmat, cids, cmat, k, approx_extra):
-    """Running top-k of ``qmat`` against all of ``cmat`` in candidate blocks."""
+def _block_top(qmat, cids, cmat, k, approx_extra, by_norm=None):
+    """Running top-k of ``qmat`` against all of ``cmat`` in candidate blocks.
+
+    With ``by_norm`` (candidate order by descending vector norm, and those norms) blocks are
+    visited in that order and the scan stops once no remaining candidate can beat any query's
+    current k-th score: ``q . c <= |q| |c|`` bounds every later candidate.
+    """
     best_i = best_s = None
     fetch = k + approx_extra
     low = approx_extra > 0
     q_lo = qmat.astype(np.float32) if low else qmat
-    for start in range(0, len(cids), CANDIDATE_BLOCK):
-        c_blk = cmat[start : start + CANDIDATE_BLOCK]
+    order, norms = by_norm if by_norm is not None else (None, None)
+    qnorm = np.linalg.norm(qmat.astype(np.float64), axis=1) if by_norm is not None else None
+    n = len(cids)
+    for start in range(0, n, CANDIDATE_BLOCK):
+        idx = slice(start, start + CANDIDATE_BLOCK) if order is None else order[start : start + CANDIDATE_BLOCK]
+        c_blk = cmat[idx]
         c_lo = c_blk.astype(np.float32) if low else c_blk.astype(np.float64)
         s = q_lo @ c_lo.T
-        bi, bs = select_top(s.astype(np.float64), cids[start : start + CANDIDATE_BLOCK], fetch)
+        bi, bs = select_top(s.astype(np.float64), cids[idx], fetch)
         if best_i is None:
             best_i, best_s = bi, bs
         else:
             best_i, best_s = select_top(np.concatenate([best_s, bs], 1), np.concatenate([best_i, bi], 1), fetch)
+        nxt = start + CANDIDATE_BLOCK
+        if by_norm is not None and nxt < n and best_s.shape[1] >= fetch:
+            # Relative slack covers single-precision scoring of the shortlist.
+            bound = qnorm * norms[order[nxt]] * (1.0 + 1e-5) + 1e-9
+            if np.all(best_s[:, fetch - 1] > bound):
+                break
     if best_i is None:
         return np.empty((len(qmat), 0), dtype=np.int32), np.empty((len(qmat), 0))
     if low:
         # Re-score the shortlisted candidates exactly in double and keep the best k.
         pos = np.searchsorted(cids, best_i)
-        exact = np.einsum("qr,qkr->qk", qmat, cmat[pos].astype(np.float64))
+        exact = np.einsum("qr,qkr->qk", qmat.astype(np.float64), cmat[pos].astype(np.float64))
         best_i, best_s = select_top(exact, best_i, k)
     return best_i, best_s
 
@@ -115,6 +130,10 @@ def _collect_side(df: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
 def _stream_queries(queries: DataFrame, bc, k: int, rank: int, approx_extra: int) -> DataFrame:
     def run(batches):
         cids, cmat = bc.value
+        by_norm = None
+        if approx_extra > 0:
+            norms = np.linalg.norm(cmat.astype(np.float64), axis=1)
+            by_norm = (np.argsort(-norms, kind="stable"), norms)
         for rb in batches:
             qids = rb.column(0).to_numpy(zero_copy_only=False).astype(np.int32)
             if len(qids) == 0:
@@ -122,7 +141,7 @@ def _stream_queries(queries: DataFrame, bc, k: int, rank: int, approx_extra: int
             qmat = _matrix(rb.column(1), rank)
             for start in range(0, len(qids), QUERY_BLOCK):
                 qb = qids[start : start + QUERY_BLOCK]
-                bi, bs = _block_top(qmat[start : start + QUERY_BLOCK], cids, cmat, k, approx_extra)
+                bi, bs = _block_top(qmat[start : start + QUERY_BLOCK], cids, cmat, k, approx_extra, by_norm)
                 kk = bi.shape[1]
                 if kk == 0:
                     continue
@@ -195,8 +214,9 @@ def top_k(
 
     ``queries`` and ``candidates`` are factor tables ``id, features``; vectors that are not of
     length ``rank`` or hold nulls are skipped. Returns ``qid, rank, cid, score`` with ``rank``
-    counting from 1. With ``approx_extra > 0`` candidates are shortlisted in single precision
-    (``k + approx_extra`` per query) and re-scored exactly, trading exactness for speed.
+    counting from 1. With ``approx_extra > 0`` candidates are visited by descending norm and
+    shortlisted in single precision (``k + approx_extra`` per query), the scan stops early once
+    the norm bound rules out the rest, and the shortlist is re-scored exactly in double.
     """
     spark = queries.sparkSession
     sc = spark.sparkContext

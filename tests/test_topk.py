@@ -80,3 +80,18 @@ def test_approx_recall(spark):
         for cid, s, _ in rows:
             exact = float(np.dot(qv, np.asarray(c[cid], dtype=np.float32).astype(np.float64)))
             assert abs(s - exact) <= 1e-6 * max(1.0, abs(exact))
+
+
+def test_approx_with_skewed_norms_stops_early_and_stays_exact(spark):
+    rng = np.random.default_rng(9)
+    # Made-up catalogue with a few long vectors, as popular items have: the norm bound ends the
+    # scan after the first blocks.
+    scale = np.where(rng.random(20000) < 0.01, 5.0, 0.2)
+    vecs = rng.normal(size=(20000, 10)) * scale[:, None]
+    c_rows = [(int(i), [float(x) for x in v]) for i, v in enumerate(vecs)]
+    c_df = spark.createDataFrame(c_rows, "id int, features array<float>")
+    q_df, q = _factors(spark, 50, 10, 10)
+    got = _as_lists(topk.top_k(q_df, c_df, k=10, rank=10, approx_extra=10))
+    want = _brute(q, {r[0]: r[1] for r in c_rows}, 10)
+    for u in want:
+        assert [r[0] for r in got[u]] == [cid for cid, _ in want[u]]
