@@ -9,12 +9,18 @@ from recforge.functions.hashing import md5_bucket
 from recforge.schema import INT32_MAX, INT32_MIN
 
 
-def split_train_test(ratings: DataFrame, seed: int = 42, train_percent: int = 80) -> DataFrame:
+def split_train_test(ratings: DataFrame, seed: int = 42, train_percent: int = 80, method: str = "hash") -> DataFrame:
     """Add ``is_train``: a row is train when md5('seed:user:item') mod 100 < ``train_percent``.
 
     The decision depends only on the pair, so every row of a (user, item) pair falls on the same
-    side and the split does not change with partitioning or re-execution.
+    side and the split does not change with partitioning or re-execution. ``method="random"``
+    draws each row independently instead (seeded, but it changes with the partitioning and can
+    put two rows of one pair on different sides).
     """
+    if method == "random":
+        return ratings.withColumn("is_train", F.rand(seed) < train_percent / 100.0)
+    if method != "hash":
+        raise ValueError("method must be 'hash' or 'random'")
     bucket = md5_bucket(F.lit(str(seed)), F.col("user_id"), F.col("item_id"))
     return ratings.withColumn("is_train", bucket < train_percent)
 
