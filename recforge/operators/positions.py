@@ -11,18 +11,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recforge.sources.paths import ensure_checkpoint_dir
+
 
 def with_position(df: DataFrame, name: str = "pos", order: list[Column] | None = None) -> DataFrame:
     """Add a 1-based consecutive ``name`` column following ``order`` (or the current row order).
 
     With ``order`` the rows are range-partitioned and sorted by it first; the result keeps that
-    order within and across partitions.
+    order within and across partitions. The sorted, tagged rows are then checkpointed, so the
+    upstream work runs once and the per-partition counts and the rows see the same partitions.
+    Without ``order`` the input's own partitions (file splits) are numbered as they are.
     """
     if order:
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     )
+    if order:
+        ensure_checkpoint_dir(df.sparkSession)
+        tagged = tagged.checkpoint()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
