@@ -44,6 +44,33 @@ def fit(
     return als.fit(ratings.select("user_id", "item_id", "rating"))
 
 
+def fit_factors(
+    ratings: DataFrame,
+    rank: int = 10,
+    iterations: int = 6,
+    reg: float = 0.01,
+    seed: int = 42,
+    blocks: int | None = None,
+    method: str = "blocked",
+) -> tuple[DataFrame, DataFrame]:
+    """Fit and return (users, items) factor tables ``id, features ARRAY<FLOAT>``.
+
+    ``method="blocked"`` uses Spark's blocked ALS (fastest when activity is spread out);
+    ``method="sums"`` alternates fold-in half-steps whose per-id sums combine map-side, which
+    stays balanced when one account or item holds a large share of all ratings.
+    """
+    if method == "blocked":
+        model = fit(ratings, rank, iterations, reg, seed, blocks)
+        return model.userFactors, model.itemFactors
+    if method == "sums":
+        from recforge.operators.foldin import alternating_fit
+
+        u, i = alternating_fit(ratings, rank, iterations, reg, seed)
+        as_float = F.col("features").cast("array<float>").alias("features")
+        return u.select("id", as_float), i.select("id", as_float)
+    raise ValueError("method must be 'blocked' or 'sums'")
+
+
 def factor_rows(users: DataFrame, items: DataFrame) -> DataFrame:
     """Both factor tables as ``side, id, features``."""
     return users.select(F.lit("user").alias("side"), "id", "features").unionByName(

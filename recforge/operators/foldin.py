@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recforge.functions.vectors import usable
-from recforge.operators.sizing import maybe_broadcast
+from recforge.operators.sizing import maybe_broadcast, spread
 from recforge.sources.paths import ensure_checkpoint_dir
 
 # Task code of this module is shipped by value, so executors need only NumPy and PyArrow.
@@ -102,7 +102,7 @@ checkpointed to cut the lineage. Returns (users, items) as
     ``id, features ARRAY<DOUBLE>``.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
-    ratings = ratings.select("user_id", "item_id", "rating").persist()
+    ratings = spread(ratings.select("user_id", "item_id", "rating")).persist()
     u = users.where(usable(F.col("features"), rank)).select("id", F.col("features").cast("array<double>").alias("features"))
     i = items.where(usable(F.col("features"), rank)).select("id", F.col("features").cast("array<double>").alias("features"))
     for _ in range(iterations):
@@ -112,3 +112,35 @@ checkpointed to cut the lineage. Returns (users, items) as
         u = new_u.unionByName(u.join(new_u.select("id"), "id", "left_anti")).checkpoint()
     ratings.unpersist()
     return u, i
+
+
+def hashed_start(ids: DataFrame, rank: int = 10, seed: int = 42) -> DataFrame:
+    """Deterministic random unit vectors per ``id`` from a seeded hash of (seed, id, component).
+
+    Unlike ``rand()`` the values do not depend on partitioning, so a fit is reproducible on any
+    cluster layout.
+    """
+    comps = [F.xxhash64(F.lit(seed), F.col("id"), F.lit(j)).cast("double") / float(2**63) for j in range(rank)]
+    norm = F.sqrt(sum((c * c for c in comps[1:]), comps[0] * comps[0]))
+    return ids.select("id", F.array(*[c / norm for c in comps]).alias("features"))
+
+
+def alternating_fit(
+    ratings: DataFrame, rank: int = 10, iterations: int = 6, reg: float = 0.01, seed: int = 42
+) -> tuple[DataFrame, DataFrame]:
+    """ALS-WR as alternating fold-in half-steps: items from users, then users from items.
+
+    Every half-step builds each id's normal equation with a map-side combined aggregate, so an
+    account holding a large share of all ratings is summed across all tasks instead of landing
+    in one block. Starts from :func:`hashed_start` user vectors; users are solved last. Returns
+    (users, items) as ``id, features ARRAY<DOUBLE>``, checkpointed after each half-step.
+    """
+    ensure_checkpoint_dir(ratings.sparkSession)
+    ratings = spread(ratings.select("user_id", "item_id", "rating")).persist()
+    u = hashed_start(ratings.select(F.col("user_id").alias("id")).distinct(), rank, seed)
+    i = None
+    for _ in range(iterations):
+        i = fold_in(ratings, u, "item", rank, reg).withColumnRenamed("item_id", "id").checkpoint()
+        u = fold_in(ratings, i, "user", rank, reg).withColumnRenamed("user_id", "id").checkpoint()
+    ratings.unpersist()
+    return u, i

@@ -27,3 +27,16 @@ def maybe_broadcast(df: DataFrame, row_bytes: int, budget: int = BROADCAST_BUDGE
     """``broadcast(df)`` when it fits the budget, else ``df`` unchanged (shuffle join)."""
     return F.broadcast(df) if fits(df, row_bytes, budget) else df
 
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give ``df`` at least one partition per core before CPU-heavy or repeated work.
+
+    A small table stored as one row group scans as a single task; round-robin it over the
+    cluster's cores (an explicit count, which adaptive execution keeps). Inputs that already
+    have enough partitions, as any large table does, are returned unchanged without a shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

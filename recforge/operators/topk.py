@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recforge.functions.vectors import usable
-from recforge.operators.sizing import BROADCAST_BUDGET
+from recforge.operators.sizing import BROADCAST_BUDGET, spread
 
 # Task code of this module is shipped by value, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -193,13 +193,6 @@ def _stream_candidates(candidates: DataFrame, bc, k: int, rank: int) -> DataFram
     return candidates.select("cid", "features").mapInArrow(run, _PARTIAL_SCHEMA)
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Give the scored side at least one task per core: its rows are small (an id and a vector)
-    while the work per row is large. Sides that already have enough partitions are unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _rerank(partial: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("cid"))
     return (
@@ -235,9 +228,9 @@ def top_k(
         return spark.createDataFrame([], _OUT_SCHEMA)
     if n_q <= min(n_c, FEW_QUERIES) and approx_extra == 0:
         bc = sc.broadcast(_collect_side(q.withColumnRenamed("qid", "id"), rank))
-        return _rerank(_stream_candidates(_spread(c), bc, k, rank), k)
+        return _rerank(_stream_candidates(spread(c), bc, k, rank), k)
     chunks = max(1, math.ceil(n_c * row_bytes / budget))
-    q = _spread(q)
+    q = spread(q)
     results = []
     for chunk in range(chunks):
         part = c if chunks == 1 else c.where(F.pmod(F.xxhash64("cid"), F.lit(chunks)) == chunk)

@@ -86,3 +86,19 @@ def test_recommend_parts_for_customers_shape(spark, data_dir):
         assert list(g["rank"]) == list(range(1, min(10, len(parts)) + 1))
         assert g.item_id.is_unique and set(g.item_id) <= parts
         assert (np.diff(g.score.to_numpy()) <= 1e-12).all()
+
+
+def test_alternating_sums_fit_recovers_planted_matrix_and_handles_a_heavy_user(spark):
+    rng = np.random.default_rng(5)
+    users, items, rank = 120, 80, 3
+    x = rng.uniform(0.5, 1.25, size=(users, rank))
+    y = rng.uniform(0.5, 1.25, size=(items, rank))
+    cells = rng.permutation(users * items)[: int(0.5 * users * items)]
+    rows = [(int(c // items), int(c % items), float(x[c // items] @ y[c % items])) for c in cells]
+    # User 0 rates every item many times over: a third of all rows belong to one account.
+    heavy = [(0, i, float(x[0] @ y[i])) for i in range(items)] * 30
+    df = spark.createDataFrame(rows + heavy, "user_id int, item_id int, rating double")
+    u, i = als.fit_factors(df, rank=3, iterations=10, reg=0.01, method="sums")
+    err = scoring.error_metrics(scoring.score_pairs(df, u, i, "drop", 3)).first()
+    assert err["rmse"] < 0.05
+    assert {r["id"] for r in u.collect()} == set(range(users))

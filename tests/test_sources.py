@@ -36,3 +36,26 @@ def test_log_dir_reads_every_file_each_time(spark):
     parsed = ingest.parse_history(lines)
     assert parsed.accepted.count() == 3 and parsed.rejected.count() == 1
     assert {r["log_file"].rsplit("/", 1)[-1] for r in parsed.accepted.collect()} == {"node-0.log", "node-1.log"}
+
+
+def test_kafka_rows_map_to_message_columns(spark):
+    import datetime as dt
+
+    from recforge.sources.topic import from_kafka_rows, message_payload
+
+    # Made-up Kafka source rows: binary key and value as the connector delivers them.
+    t = dt.datetime(2024, 2, 15, 3, 2, 59)
+    raw = spark.createDataFrame(
+        [
+            (b"19897200", b"19897200,13630762,5", "ratings", 0, 8, t, 0),
+            (None, None, "ratings", 1, 9, t, 0),
+            (b"7", b" 7 , 8 , 9 , 10\n", "ratings", 1, 10, t, 0),
+        ],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    msgs = from_kafka_rows(raw)
+    assert msgs.columns == ["topic_partition", "msg_offset", "msg_key", "msg_value", "msg_time"]
+    payload = {(r["topic_partition"], r["msg_offset"]): r["payload"] for r in message_payload(msgs).collect()}
+    assert payload == {(0, 8): "19897200,13630762,5", (1, 9): None, (1, 10): " 7 , 8 , 9 , 10\n"}
+    parsed = ingest.parse_messages(msgs)
+    assert [(r["user_id"], r["item_id"], r["rating"]) for r in parsed.accepted.collect()] == [(19897200, 13630762, 5.0)]
