@@ -134,8 +134,9 @@ def unified_ratings(spark: SparkSession, base: str) -> DataFrame:
     """All accepted rows of export, behaviour log and topic, tagged by source, written as a
     typed Parquet table and read back."""
     out = paths.new_run_dir(spark, "unified_ratings")
-    unified(spark, base).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    # Partitioned by source, so jobs that read one source prune the others.
+    unified(spark, base).write.mode("overwrite").partitionBy("source").parquet(out)
+    return spark.read.parquet(out).select("source", "user_id", "item_id", "rating", "ts")
 
 
 def train_test_split(spark: SparkSession, base: str) -> DataFrame:
