@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recforge.functions import parsing
+from recforge.operators.sizing import spread
 
 RATING_COLS = ["user_id", "item_id", "rating", "ts"]
 
@@ -28,7 +29,7 @@ class Parsed(NamedTuple):
 def _parse(df: DataFrame, line_col: str, dialect: str, on_error: str) -> DataFrame:
     if on_error not in ("quarantine", "fail"):
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    parsed = parsing.parse(df, line_col, dialect)
+    parsed = parsing.parse(spread(df), line_col, dialect)
     if on_error == "fail":
         message = F.concat(
             F.lit("rejected rating line ("),
