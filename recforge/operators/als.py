@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from recforge.functions.vectors import dot, usable
 from recforge.sources.paths import ensure_checkpoint_dir
 
+MAX_BLOCKS = 1024
+
 
 def fit(
     ratings: DataFrame,
@@ -26,7 +28,9 @@ def fit(
     """Fit ALS on ``user_id, item_id, rating``; every row counts, repeats included."""
     spark = ratings.sparkSession
     ensure_checkpoint_dir(spark)
-    n_blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
+    # One block per core, capped: the exchange between user and item blocks grows with the
+    # product of their counts.
+    n_blocks = blocks or max(1, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
     als = ALS(
         rank=rank,
         maxIter=iterations,

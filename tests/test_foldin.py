@@ -61,3 +61,23 @@ def test_warm_start_one_iteration(spark):
         assert np.allclose(got_i[k], v, rtol=1e-6, atol=1e-6)
     for k, v in new_users.items():
         assert np.allclose(got_u[k], v, rtol=1e-6, atol=1e-6)
+
+
+def test_warm_start_refit_keeps_every_published_id(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from recforge.plans import queries
+
+    base = f"{data_dir}/sf0.001"
+    out = queries.warm_start_refit(spark, base)
+    users, items = queries.tables.user_vectors(spark, base), queries.tables.item_vectors(spark, base)
+    rated = queries.unified(spark, base)
+    got = {(r["side"], r["id"]): r["features"] for r in out.collect()}
+    for side, table in (("user", users), ("item", items)):
+        for r in table.collect():
+            assert (side, r["id"]) in got
+    # Users with a rated item that has a vector are solved, including users the model lacked.
+    usable_items = items.select(F.col("id").alias("item_id"))
+    solvable = {r[0] for r in rated.join(usable_items, "item_id", "left_semi").select("user_id").distinct().collect()}
+    assert solvable <= {i for s, i in got if s == "user"}
+    assert all(len(v) == 10 and np.all(np.isfinite(v)) for v in got.values())
