@@ -102,3 +102,22 @@ def test_alternating_sums_fit_recovers_planted_matrix_and_handles_a_heavy_user(s
     err = scoring.error_metrics(scoring.score_pairs(df, u, i, "drop", 3)).first()
     assert err["rmse"] < 0.05
     assert {r["id"] for r in u.collect()} == set(range(users))
+
+
+def test_factor_table_scoring_matches_mllib(spark, data_dir):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from recforge.operators import prepare
+
+    base = f"{data_dir}/sf0.01"
+    rows = prepare.split_train_test(queries.ingest_strict_ratings(spark, base))
+    model = als.fit(rows.where("is_train"), 10, 5, 0.01, seed=3, blocks=4)
+    test = rows.where("not is_train")
+    ours = scoring.holdout_error(test, model.userFactors, model.itemFactors).first()
+    model.setColdStartStrategy("drop")
+    theirs = RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(
+        model.transform(test)
+    )
+    assert abs(ours["rmse"] - theirs) <= 1e-5 * theirs
+    mllib_scored = model.transform(test).count()
+    assert ours["n_scored"] == mllib_scored and ours["n_cold"] == test.count() - mllib_scored
