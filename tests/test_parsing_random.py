@@ -54,6 +54,7 @@ def strict(line):
     return (u, i, r, t)
 
 
+# Made-up fragments for random lines: valid numbers, out-of-range and malformed tokens.
 PIECES = ["0", "7", "42", "+3", "-5", "2147483647", "2147483648", "-2147483649", "9223372036854775808",
           "1.5", ".5", "5.", "1e3", "2E-2", "NaN", "Infinity", "1e400", "x", "٣", "", " ", "\t", "\r",
           " ", "﻿", "1f", "0x1"]

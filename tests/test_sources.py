@@ -11,6 +11,7 @@ from recforge.sources import text
 
 def test_export_text_numbers_lines_in_file_order(spark):
     folder = tempfile.mkdtemp(prefix="recforge-text-")
+    # Made-up export lines, plus a blank and a broken one.
     lines = [f"{u}::{u + 1}::{u % 5 + 1}::1424380312" for u in range(3000)] + ["", "bad line"]
     with open(os.path.join(folder, "ratings.txt"), "w") as f:
         f.write("\n".join(lines) + "\n")
@@ -24,6 +25,7 @@ def test_export_text_numbers_lines_in_file_order(spark):
 
 def test_log_dir_reads_every_file_each_time(spark):
     folder = tempfile.mkdtemp(prefix="recforge-logs-")
+    # Made-up behaviour-log files; the second one opens with a header line.
     os.makedirs(os.path.join(folder, "2024-01-01"))
     with open(os.path.join(folder, "2024-01-01", "node-0.log"), "w") as f:
         f.write("53,1210793742,159,1508221762\n53,1286513,9,1508221762\n")
