@@ -1,7 +1,9 @@
 """Ingest jobs: raw lines to typed rating rows plus a quarantine of rejected lines.
 
-Each parser is one projection (no shuffle), so it streams through any amount of text at scan
-speed and serves batch and streaming DataFrames alike. ``on_error="fail"`` stops the job at the
+Each parser is a chain of projections fused into one code-generated stage, so it streams
+through any amount of text at scan speed and serves batch and streaming DataFrames alike. (A
+small batch input stored as a single row group is first spread over the cores; large inputs
+are parsed where they are scanned.) ``on_error="fail"`` stops the job at the
 first rejected line it meets, as a strict loader would; ``"quarantine"`` keeps going and returns
 rejects separately.
 """
