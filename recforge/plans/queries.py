@@ -29,18 +29,22 @@ TEST_ACCOUNT = 2100000007
 
 
 def export_strict(spark: SparkSession, base: str) -> ingest.Parsed:
+    """Strict parse of the export (typed rows and quarantine)."""
     return ingest.parse_export_strict(tables.rating_lines(spark, base))
 
 
 def export_lenient(spark: SparkSession, base: str) -> ingest.Parsed:
+    """Lenient parse of the export (typed rows and quarantine)."""
     return ingest.parse_export_lenient(tables.rating_lines(spark, base))
 
 
 def history(spark: SparkSession, base: str) -> ingest.Parsed:
+    """Comma parse of the behaviour-log lines (typed rows and quarantine)."""
     return ingest.parse_history(tables.history_lines(spark, base))
 
 
 def messages(spark: SparkSession, base: str) -> ingest.Parsed:
+    """Comma parse of the topic payloads (typed rows and quarantine)."""
     return ingest.parse_messages(tables.rating_messages(spark, base))
 
 
@@ -121,6 +125,7 @@ def history_file_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unified(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted rows of export ('export'), behaviour log ('history') and topic ('stream')."""
     return prepare.unify(
         {
             "export": export_lenient(spark, base).accepted,
@@ -170,40 +175,49 @@ def ratings_from_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ratings_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per source: rows, distinct users, items and pairs, repeated pairs, rating spread."""
     return profile.ratings_profile(unified(spark, base))
 
 
 def rating_value_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows per (source, rating value), to see the skew of stars and scores."""
     return profile.rating_value_counts(unified(spark, base))
 
 
 def ratings_per_user(spark: SparkSession, base: str) -> DataFrame:
+    """Per user over all sources: rows, distinct items, first and last timestamp."""
     return profile.ratings_per_user(unified(spark, base))
 
 
 def ratings_per_item(spark: SparkSession, base: str) -> DataFrame:
+    """Per item over all sources: rows, distinct users, mean rating."""
     return profile.ratings_per_item(unified(spark, base))
 
 
 def repeated_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """(user, item) pairs with two or more rows: count, sources, rating range."""
     return profile.repeated_pairs(unified(spark, base))
 
 
 def approx_distinct_counts(spark: SparkSession, base: str) -> DataFrame:
+    """HyperLogLog estimates of distinct users, items and pairs per source."""
     return profile.approx_distinct_counts(unified(spark, base))
 
 
 def cold_start_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per source: rows and distinct ids the published model cannot score."""
     return profile.cold_start_report(
         unified(spark, base), tables.user_vectors(spark, base), tables.item_vectors(spark, base)
     )
 
 
 def audience_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per audience list: entries, guests, distinct users, users the model knows."""
     return profile.audience_coverage(tables.audience(spark, base), tables.user_vectors(spark, base))
 
 
 def mean_predictor_baseline(spark: SparkSession, base: str) -> DataFrame:
+    """Error of always predicting the mean rating of the lenient export."""
     return scoring.mean_predictor(ingest_lenient_ratings(spark, base))
 
 
@@ -211,34 +225,41 @@ def mean_predictor_baseline(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _published(spark: SparkSession, base: str):
+    """The published user and item factor tables."""
     return tables.user_vectors(spark, base), tables.item_vectors(spark, base)
 
 
 def score_pairs_keep_cold(spark: SparkSession, base: str) -> DataFrame:
+    """Every lenient export row scored with the published model; NaN when cold."""
     users, items = _published(spark, base)
     rows = ingest_lenient_ratings(spark, base).select("line_no", "user_id", "item_id", "rating")
     return scoring.score_pairs(rows, users, items, "nan", RANK)
 
 
 def score_pairs_drop_cold(spark: SparkSession, base: str) -> DataFrame:
+    """Export (user, item) pairs scored with the published model; cold pairs dropped."""
     users, items = _published(spark, base)
     rows = ingest_lenient_ratings(spark, base).select("line_no", "user_id", "item_id")
     return scoring.score_pairs(rows, users, items, "drop", RANK)
 
 
 def actual_vs_predicted(spark: SparkSession, base: str) -> DataFrame:
+    """Plain join of actual ratings and predictions on (user, item): n x n rows per pair."""
     return scoring.actual_vs_predicted(ingest_lenient_ratings(spark, base), score_pairs_drop_cold(spark, base))
 
 
 def training_mse(spark: SparkSession, base: str) -> DataFrame:
+    """MSE, RMSE, MAE and largest error of the published model on the export."""
     return scoring.error_metrics(score_pairs_keep_cold(spark, base))
 
 
 def error_by_user(spark: SparkSession, base: str) -> DataFrame:
+    """Per-user error of the published model on the export."""
     return scoring.error_by_user(score_pairs_keep_cold(spark, base))
 
 
 def holdout_rmse(spark: SparkSession, base: str) -> DataFrame:
+    """RMSE of the published model on the test side of the split, with the cold count."""
     users, items = _published(spark, base)
     test = train_test_split(spark, base).where(~F.col("is_train"))
     return scoring.holdout_error(test, users, items, RANK)
@@ -264,6 +285,7 @@ def export_predictions_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def factor_preview(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 smallest user ids and 1,500 smallest item ids with their vectors."""
     users, items = _published(spark, base)
     return programs.factor_preview(users, items, 20, 1500)
 
@@ -300,6 +322,7 @@ def fit_factors_holdout(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_invariants(spark: SparkSession, base: str) -> DataFrame:
+    """Facts of a full fit: id coverage, vector length, finiteness, training MSE vs variance."""
     ratings = ingest_lenient_ratings(spark, base)
     model = als.fit(ratings, RANK, 6, LAMBDA)
     return als.fit_invariants(ratings, model.userFactors, model.itemFactors, RANK)
@@ -363,10 +386,12 @@ def retrain_from_shop_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Holdout program: strict ingest, 80/20 split, fit (5 iterations), test RMSE."""
     return programs.holdout_evaluation(tables.rating_lines(spark, base)).summary
 
 
 def full_batch_training(spark: SparkSession, base: str) -> DataFrame:
+    """Full-batch program: lenient ingest, fit, scores, MSE, exports, top 10 for one user."""
     out = paths.new_run_dir(spark, "full_batch_training")
     return programs.full_batch_training(tables.rating_lines(spark, base), out, TEST_ACCOUNT).predictions
 
@@ -380,21 +405,25 @@ def recommend_parts_for_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recommend_one_user(spark: SparkSession, base: str, user: int = TEST_ACCOUNT) -> DataFrame:
+    """Top 10 items for one user from the published factors (no rows if unknown)."""
     users, items = _published(spark, base)
     return topk.recommend_items(users.where(F.col("id") == user), items, TOP_N, RANK)
 
 
 def recommend_all_users(spark: SparkSession, base: str) -> DataFrame:
+    """Top 10 items for every user of the published factors."""
     users, items = _published(spark, base)
     return topk.recommend_items(users, items, TOP_N, RANK)
 
 
 def approx_recommend_all_users(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate top 10 items for every user: norm-ordered single-precision scan."""
     users, items = _published(spark, base)
     return topk.recommend_items(users, items, TOP_N, RANK, approx_extra=TOP_N)
 
 
 def recommend_all_items(spark: SparkSession, base: str) -> DataFrame:
+    """Top 10 users for every item of the published factors."""
     users, items = _published(spark, base)
     return topk.recommend_users(items, users, TOP_N, RANK)
 
