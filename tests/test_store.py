@@ -84,3 +84,22 @@ def test_predictions_by_user_desc_order(spark, data_dir):
     assert [r["pos"] for r in rows] == list(range(1, len(rows) + 1))
     keys = [(-r["user_id"], r["item_id"], r["line_no"]) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_fitted_model_saves_and_loads_in_spark_ml_format(spark):
+    from recforge.operators import als
+
+    ratings = spark.createDataFrame(
+        [(u, i, float((u * 7 + i) % 5 + 1)) for u in range(20) for i in range(15) if (u + i) % 3],
+        "user_id int, item_id int, rating double",
+    )
+    model = als.fit(ratings, rank=4, iterations=3, seed=1, blocks=2)
+    path = paths.new_run_dir(spark, "test_als_model")
+    store.save_als(model, path)
+    store.save_als(model, path)
+    loaded = store.load_als(path)
+    assert loaded.rank == 4
+    a = sorted(map(tuple, model.userFactors.collect()))
+    b = sorted(map(tuple, loaded.userFactors.collect()))
+    assert a == b
+    assert loaded.transform(ratings).count() == ratings.count()
