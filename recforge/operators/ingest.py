@@ -78,6 +78,20 @@ def parse_messages(messages: DataFrame, on_error: str = "quarantine") -> Parsed:
     return Parsed(accepted, rejected)
 
 
+def as_ratings(df: DataFrame, user: str, item: str, rating: str, ts: str | None = None) -> DataFrame:
+    """Typed rating table from any frame: ``user_id INT, item_id INT, rating DOUBLE, ts BIGINT``.
+
+    Ids outside 32-bit range and null ids or ratings become rejected rows rather than wrapped
+    values: such rows are left out, since an ALS fit cannot take them.
+    """
+    u = F.col(user).try_cast("int")
+    i = F.col(item).try_cast("int")
+    r = F.col(rating).try_cast("double")
+    t = F.col(ts).try_cast("bigint") if ts else F.lit(None).cast("bigint")
+    typed = df.select(u.alias("user_id"), i.alias("item_id"), r.alias("rating"), t.alias("ts"))
+    return typed.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("rating").isNotNull() & ~F.isnan("rating"))
+
+
 def ratings_only(df: DataFrame, *extra: str) -> DataFrame:
     """Project any parsed frame to the rating columns (plus ``extra``)."""
     return df.select(*extra, *RATING_COLS)

@@ -52,3 +52,15 @@ def test_profiles_agree_with_each_other(spark, data_dir):
             assert abs(approx[s][c] - r[c]) <= 0.05 * r[c]
     per_user = profile.ratings_per_user(uni).groupBy().sum("n_ratings").first()[0]
     assert per_user == uni.count()
+
+
+def test_as_ratings_types_and_drops_unusable_rows(spark):
+    from recforge.operators import ingest
+
+    df = spark.createDataFrame(
+        [(1, 2, "4.5", 10), (3000000000, 2, "1", 11), (5, None, "2", 12), (6, 7, "NaN", 13), (8, 9, "x", 14)],
+        "who bigint, what int, stars string, at bigint",
+    )
+    out = ingest.as_ratings(df, "who", "what", "stars", "at")
+    assert out.schema.simpleString() == "struct<user_id:int,item_id:int,rating:double,ts:bigint>"
+    assert [tuple(r) for r in out.collect()] == [(1, 2, 4.5, 10)]
