@@ -29,9 +29,13 @@ _DECIMAL_RE = rf"^[{_CTL}]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[{_C
 PARSED_COLUMNS = ["user_id", "item_id", "rating", "ts", "reason"]
 
 
+# The same characters as a literal set for the built-in trim.
+_CTL_CHARS = "".join(chr(c) for c in range(0x21))
+
+
 def trim_control(c: Column) -> Column:
     """Remove characters U+0000-U+0020 at both ends; other Unicode spaces stay."""
-    return F.regexp_replace(c, rf"^[{_CTL}]+|[{_CTL}]+\z", "")
+    return F.btrim(c, F.lit(_CTL_CHARS))
 
 
 def _int(tok: str, kind: str) -> Column:
@@ -44,11 +48,10 @@ def _tokens_strict(line: Column) -> Column:
 
 
 def _tokens_lenient(body: Column, sep: str) -> Column:
-    # Runs of the separator become one, then a separator left at either end is dropped, so the
-    # split yields no empty token.
+    # Split on runs of the separator; a separator at either end leaves an empty token, which
+    # array_remove drops.
     s = "\\" + sep if sep in "\\^$.|?*+()[]{}-" else sep
-    single = F.regexp_replace(body, f"{s}+", sep)
-    return F.split(F.regexp_replace(single, f"^{s}|{s}\\z", ""), s)
+    return F.array_remove(F.split(body, f"{s}+"), "")
 
 
 def parse(df: DataFrame, line_col: str, dialect: str) -> DataFrame:
