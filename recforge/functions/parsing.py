@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 # Characters U+0000 to U+0020: what Java's String.trim removes.
 _CTL = r"\x00-\x20"
 _INT_RE = r"^[+-]?[0-9]+\z"
+# Plain digits: the common rating, checked before the full decimal pattern.
+_DIGITS_RE = r"^[0-9]+\z"
 _DECIMAL_RE = rf"^[{_CTL}]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[{_CTL}]*\z"
 
 PARSED_COLUMNS = ["user_id", "item_id", "rating", "ts", "reason"]
@@ -44,7 +46,9 @@ def _int(tok: str, kind: str) -> Column:
 
 
 def _tokens_strict(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, r"(::)+\z", ""), "::")
+    # Only lines ending in ':' can carry trailing '::' runs; others skip the regex.
+    trimmed = F.when(line.endswith(":"), F.regexp_replace(line, r"(::)+\z", "")).otherwise(line)
+    return F.split(trimmed, "::")
 
 
 def _tokens_lenient(body: Column, sep: str) -> Column:
@@ -82,7 +86,10 @@ def parse(df: DataFrame, line_col: str, dialect: str) -> DataFrame:
         "*",
         _int("__p_t1", "int").alias("__p_u"),
         _int("__p_t2", "int").alias("__p_i"),
-        F.when(F.col("__p_t3").rlike(_DECIMAL_RE), trim_control(F.col("__p_t3")).try_cast("double")).alias("__p_r"),
+        F.when(
+            F.col("__p_t3").rlike(_DIGITS_RE) | F.col("__p_t3").rlike(_DECIMAL_RE),
+            trim_control(F.col("__p_t3")).try_cast("double"),
+        ).alias("__p_r"),
         _int("__p_t4", "bigint").alias("__p_ts"),
     )
     n, r = F.col("__p_n"), F.col("__p_r")
