@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recforge.functions.vectors import usable
-from recforge.operators.sizing import maybe_broadcast, spread
+from recforge.operators.sizing import fits, maybe_broadcast, spread
 from recforge.sources.paths import ensure_checkpoint_dir
 
 # Task code of this module is shipped by value, so executors need only NumPy and PyArrow.
@@ -31,16 +31,23 @@ def _pairs(rank: int) -> list[tuple[int, int]]:
     return [(p, q) for p in range(rank) for q in range(p, rank)]
 
 
-def normal_equation_sums(ratings: DataFrame, fixed: DataFrame, key: str, fixed_key: str, rank: int = 10) -> DataFrame:
+def normal_equation_sums(
+    ratings: DataFrame, fixed: DataFrame, key: str, fixed_key: str, rank: int = 10, broadcast: bool | None = None
+) -> DataFrame:
     """Per ``key``: n, the upper triangle of sum y y^T (``a_p_q``) and sum r y (``b_p``).
 
     ``fixed`` is a factor table ``id, features``; vectors not of length ``rank`` or holding
-    nulls are ignored, and rows whose fixed id has no usable vector are skipped.
+    nulls are ignored, and rows whose fixed id has no usable vector are skipped. The fixed side
+    is broadcast when ``broadcast`` says so, or, when it is None, when its counted size fits.
     """
     f = fixed.where(usable(F.col("features"), rank)).select(
         F.col("id").alias(fixed_key), *[F.col("features")[j].cast("double").alias(f"y{j}") for j in range(rank)]
     )
-    rows = ratings.select(key, fixed_key, "rating").join(maybe_broadcast(f, 8 * rank + 48), fixed_key)
+    if broadcast is None:
+        side = maybe_broadcast(f, 8 * rank + 48)
+    else:
+        side = F.broadcast(f) if broadcast else f
+    rows = ratings.select(key, fixed_key, "rating").join(side, fixed_key)
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(F.col(f"y{p}") * F.col(f"y{q}")).alias(f"a_{p}_{q}") for p, q in _pairs(rank)]
     aggs += [F.sum(F.col("rating") * F.col(f"y{p}")).alias(f"b_{p}") for p in range(rank)]
@@ -79,14 +86,21 @@ def solve_sums(sums: DataFrame, key: str, rank: int = 10, reg: float = 0.01) ->
     return sums.select(*cols).mapInArrow(run, schema)
 
 
-def fold_in(ratings: DataFrame, fixed: DataFrame, side: str = "user", rank: int = 10, reg: float = 0.01) -> DataFrame:
+def fold_in(
+    ratings: DataFrame,
+    fixed: DataFrame,
+    side: str = "user",
+    rank: int = 10,
+    reg: float = 0.01,
+    broadcast: bool | None = None,
+) -> DataFrame:
     """Refit ``side`` ('user' or 'item') vectors from ``ratings`` against fixed other-side vectors.
 
     Returns ``user_id, features`` or ``item_id, features`` (doubles) for every id with at least
     one usable row.
     """
     key, fixed_key = ("user_id", "item_id") if side == "user" else ("item_id", "user_id")
-    sums = normal_equation_sums(ratings, fixed, key, fixed_key, rank)
+    sums = normal_equation_sums(ratings, fixed, key, fixed_key, rank, broadcast)
     return solve_sums(sums, key, rank, reg)
 
 
@@ -137,10 +151,14 @@ def alternating_fit(
     """
     ensure_checkpoint_dir(ratings.sparkSession)
     ratings = spread(ratings.select("user_id", "item_id", "rating")).persist()
-    u = hashed_start(ratings.select(F.col("user_id").alias("id")).distinct(), rank, seed)
+    u = hashed_start(ratings.select(F.col("user_id").alias("id")).distinct(), rank, seed).checkpoint()
+    # The id sets do not change between iterations: decide once whether each side is broadcast.
+    row = 8 * rank + 48
+    bc_users = fits(u, row)
+    bc_items = fits(ratings.select("item_id").distinct(), row)
     i = None
     for _ in range(iterations):
-        i = fold_in(ratings, u, "item", rank, reg).withColumnRenamed("item_id", "id").checkpoint()
-        u = fold_in(ratings, i, "user", rank, reg).withColumnRenamed("user_id", "id").checkpoint()
+        i = fold_in(ratings, u, "item", rank, reg, bc_users).withColumnRenamed("item_id", "id").checkpoint()
+        u = fold_in(ratings, i, "user", rank, reg, bc_items).withColumnRenamed("user_id", "id").checkpoint()
     ratings.unpersist()
     return u, i
