@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recforge.functions.vectors import usable
-from recforge.operators.sizing import fits, maybe_broadcast, spread
+from recforge.operators.sizing import BROADCAST_BUDGET, fits, maybe_broadcast, spread
 from recforge.sources.paths import ensure_checkpoint_dir
 
 # Task code of this module is shipped by value, so executors need only NumPy and PyArrow.
@@ -119,10 +119,16 @@ checkpointed to cut the lineage. Returns (users, items) as
     ratings = spread(ratings.select("user_id", "item_id", "rating")).persist()
     u = users.where(usable(F.col("features"), rank)).select("id", F.col("features").cast("array<double>").alias("features"))
     i = items.where(usable(F.col("features"), rank)).select("id", F.col("features").cast("array<double>").alias("features"))
+    # Sides only grow to (published ids + rated ids): decide once whether each is broadcast.
+    row = 8 * rank + 48
+    n_users = u.count() + ratings.select("user_id").distinct().count()
+    n_items = i.count() + ratings.select("item_id").distinct().count()
+    budget = BROADCAST_BUDGET
+    bc_users, bc_items = n_users * row <= budget, n_items * row <= budget
     for _ in range(iterations):
-        new_i = fold_in(ratings, u, "item", rank, reg).withColumnRenamed("item_id", "id")
+        new_i = fold_in(ratings, u, "item", rank, reg, bc_users).withColumnRenamed("item_id", "id")
         i = new_i.unionByName(i.join(new_i.select("id"), "id", "left_anti")).checkpoint()
-        new_u = fold_in(ratings, i, "user", rank, reg).withColumnRenamed("user_id", "id")
+        new_u = fold_in(ratings, i, "user", rank, reg, bc_items).withColumnRenamed("user_id", "id")
         u = new_u.unionByName(u.join(new_u.select("id"), "id", "left_anti")).checkpoint()
     ratings.unpersist()
     return u, i
