@@ -95,3 +95,18 @@ def test_approx_with_skewed_norms_stops_early_and_stays_exact(spark):
     want = _brute(q, {r[0]: r[1] for r in c_rows}, 10)
     for u in want:
         assert [r[0] for r in got[u]] == [cid for cid, _ in want[u]]
+
+
+def test_select_top_matches_sorting_with_heavy_ties():
+    rng = np.random.default_rng(11)
+    for trial in range(200):
+        m, n, k = rng.integers(1, 6), rng.integers(1, 40), rng.integers(1, 12)
+        scores = rng.integers(-3, 4, size=(m, n)).astype(np.float64)
+        ids = rng.permutation(1000)[:n].astype(np.int32)
+        two_d = trial % 2 == 1
+        id_arg = np.tile(ids, (m, 1)) if two_d else ids
+        got_i, got_s = topk.select_top(scores, id_arg, int(k))
+        for r in range(m):
+            want = sorted(zip(-scores[r], ids))[: min(k, n)]
+            assert list(got_i[r]) == [int(i) for _, i in want]
+            assert list(got_s[r]) == [-s for s, _ in want]
