@@ -25,8 +25,14 @@ def fit(
     seed: int = 42,
     blocks: int | None = None,
 ) -> ALSModel:
-    """Fit ALS on ``user_id, item_id, rating``; every row counts, repeats included."""
+    """Fit ALS on ``user_id, item_id, rating``; every row counts, repeats included.
+
+    Raises ``ValueError`` on empty input (checked by reading at most one row), which ALS would
+    otherwise reject with a less helpful error.
+    """
     spark = ratings.sparkSession
+    if ratings.isEmpty():
+        raise ValueError("no ratings to fit")
     ensure_checkpoint_dir(spark)
     # One block per core, capped: the exchange between user and item blocks grows with the
     # product of their counts.

@@ -121,3 +121,9 @@ def test_factor_table_scoring_matches_mllib(spark, data_dir):
     assert abs(ours["rmse"] - theirs) <= 1e-5 * theirs
     mllib_scored = model.transform(test).count()
     assert ours["n_scored"] == mllib_scored and ours["n_cold"] == test.count() - mllib_scored
+
+
+def test_fit_rejects_empty_input_clearly(spark):
+    empty = spark.createDataFrame([], "user_id int, item_id int, rating double")
+    with pytest.raises(ValueError, match="no ratings"):
+        als.fit(empty)
