@@ -103,3 +103,18 @@ def test_fitted_model_saves_and_loads_in_spark_ml_format(spark):
     b = sorted(map(tuple, loaded.userFactors.collect()))
     assert a == b
     assert loaded.transform(ratings).count() == ratings.count()
+
+
+def test_positions_with_ties_and_any_partitioning(spark):
+    import random
+
+    rng = random.Random(7)
+    for parts in (1, 3, 12):
+        rows = [(rng.randint(0, 20), rng.randint(0, 5)) for _ in range(2000)]
+        df = spark.createDataFrame(rows, "a int, b int").repartition(parts)
+        out = with_position(df, "pos", [F.col("a").desc(), F.col("b").asc()]).collect()
+        assert sorted(r["pos"] for r in out) == list(range(1, 2001))
+        by_pos = sorted(out, key=lambda r: r["pos"])
+        keys = [(-r["a"], r["b"]) for r in by_pos]
+        assert keys == sorted(keys)
+        assert sorted((r["a"], r["b"]) for r in out) == sorted(rows)
