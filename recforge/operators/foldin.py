@@ -121,8 +121,10 @@ checkpointed to cut the lineage. Returns (users, items) as
     i = items.where(usable(F.col("features"), rank)).select("id", F.col("features").cast("array<double>").alias("features"))
     # Sides only grow to (published ids + rated ids): decide once whether each is broadcast.
     row = 8 * rank + 48
-    n_users = u.count() + ratings.select("user_id").distinct().count()
-    n_items = i.count() + ratings.select("item_id").distinct().count()
+    # One pass for both rated-id counts; estimates with a 10% margin are enough for a size check.
+    rated = ratings.agg(F.approx_count_distinct("user_id", 0.02), F.approx_count_distinct("item_id", 0.02)).first()
+    n_users = u.count() + int(rated[0] * 1.1)
+    n_items = i.count() + int(rated[1] * 1.1)
     budget = BROADCAST_BUDGET
     bc_users, bc_items = n_users * row <= budget, n_items * row <= budget
     for _ in range(iterations):
