@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recforge.llm import line_dedup, simhash, substring_dedup
+from recforge.llm import line_dedup, simhash, substring_dedup, token_files
+from recforge.llm.top_k import top_k
 from recforge.sources.tables import read_table
 
 
@@ -26,3 +27,13 @@ def dedup_passages(spark: SparkSession, base: str) -> DataFrame:
     """Remove passages of 13 words or more that a document with a smaller id has too."""
     kept = substring_dedup.dedup_passages(read_table(spark, base, "documents"), window=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 5 best matches by inner product, among all embeddings, for every fiftieth one."""
+    return top_k(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def write_token_files(spark: SparkSession, base: str) -> DataFrame:
+    """Write all documents as token files, each ending with id 2, and read them back."""
+    return token_files.round_trip(read_table(spark, base, "documents"))
