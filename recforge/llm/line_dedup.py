@@ -126,8 +126,7 @@ def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return found.where("not open").select("doc", "row", "line").unionAll(settled.select("doc", "row", "line"))
 
 
-@F.pandas_udf("binary")
-def _bitmap(lines: pd.Series) -> pd.Series:
+def bitmaps(lines: pd.Series) -> pd.Series:
     """A compressed bitmap with a zero for each dropped line, in whole bytes up to the last of them."""
 
     def pack(dropped: np.ndarray) -> bytes:
@@ -140,13 +139,13 @@ def _bitmap(lines: pd.Series) -> pd.Series:
 
 def keep_bitmaps(dropped: DataFrame) -> DataFrame:
     """``doc, row, keep``: a compressed keep bitmap for each document that loses lines."""
-    return dropped.groupBy("doc", "row").agg(_bitmap(F.collect_list("line")).alias("keep"))
+    return dropped.groupBy("doc", "row").agg(F.pandas_udf(bitmaps, "binary")(F.collect_list("line")).alias("keep"))
 
 
-@F.pandas_udf("text string, n_lines long, n_dropped long")
-def _kept(texts: pd.Series, bitmaps: pd.Series) -> pd.DataFrame:
+def kept_lines(texts: pd.Series, keep_maps: pd.Series) -> pd.DataFrame:
+    """What the keep bitmaps leave of the texts, the number of lines before and the number dropped."""
     out = []
-    for text, bitmap in zip(texts, bitmaps):
+    for text, bitmap in zip(texts, keep_maps):
         lines = (text or "").split("\n")
         n = len(lines)
         if bitmap is not None:
@@ -164,8 +163,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     the lines before. Other columns are ignored.
     """
     maps = keep_bitmaps(dropped_lines(docs, id_col, text_col, min_chars, min_docs))
+    apply = F.pandas_udf(kept_lines, "text string, n_lines bigint, n_dropped bigint")
     return (
         _texts(docs, id_col, text_col).join(maps, ["doc", "row"], "left")
-        .select(null_if_no_id("doc").alias(id_col), _kept("text", "keep").alias("kept"))
+        .select(null_if_no_id("doc").alias(id_col), apply("text", "keep").alias("kept"))
         .select(id_col, "kept.*")
     )

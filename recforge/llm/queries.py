@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recforge.llm import line_dedup, simhash, substring_dedup, token_files
+from recforge.llm import decontamination, line_dedup, mixing, quality, simhash, substring_dedup, token_files
 from recforge.llm.top_k import top_k
 from recforge.sources.tables import read_table
 
+# Share of the training tokens that each language should have.
+LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
+
 
 def dedup_lines(spark: SparkSession, base: str) -> DataFrame:
     """Drop lines of 20 characters or more that three or more documents hold, except in the newest."""
@@ -23,6 +26,12 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def score_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Score every document with a classifier co-trained on the quality labels; keep from 0.5 up."""
+    scored = quality.with_quality(read_table(spark, base, "documents"), read_table(spark, base, "labels"), "score")
+    return scored.select("doc_id", "score").withColumn("keep", F.col("score") >= 0.5)
+
+
 def dedup_passages(spark: SparkSession, base: str) -> DataFrame:
     """Remove passages of 13 words or more that a document with a smaller id has too."""
     kept = substring_dedup.dedup_passages(read_table(spark, base, "documents"), window=13)
@@ -34,6 +43,23 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     return top_k(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
 
 
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark item, with up to 8% of its length in edits."""
+    return decontamination.find_leaks(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), errors=0.08)
+
+
+def labelled_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text, domain``: the reviewed documents, those in ``labels``, with their language."""
+    reviewed = labels.select("doc_id").where("doc_id is not null").distinct()
+    return docs.join(reviewed, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+
+
+def mix_languages(spark: SparkSession, base: str) -> DataFrame:
+    """How often to repeat each document so that every language has its share of the tokens."""
+    docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
+    return mixing.document_rates(docs, labelled_languages(docs, labels), LANGUAGE_WEIGHTS)
+
+
 def write_token_files(spark: SparkSession, base: str) -> DataFrame:
     """Write all documents as token files, each ending with id 2, and read them back."""
     return token_files.round_trip(read_table(spark, base, "documents"))

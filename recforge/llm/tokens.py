@@ -82,6 +82,10 @@ class Encoder:
             return [b"".join(map(get, ps)) for ps in parts]
         return [b"".join([once[p] if p in once else get(p) for p in ps]) for ps in parts]
 
+    def count(self, texts: list[str | None]) -> list[int]:
+        """Number of tokens of each text."""
+        return [len(ids) // self.dtype.itemsize for ids in self.encode(texts)]
+
     @staticmethod
     def parts(text: str) -> list[str]:
         """The text cut at spaces, which belong to the part behind them and are left out. The first
