@@ -11,10 +11,12 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recforge.functions.vectors import dot, usable
+from recforge.functions.vectors import dot
 from recforge.sources.paths import ensure_checkpoint_dir
 
-MAX_BLOCKS = 1024
+# Ratings that one block is meant to hold, and the least number of blocks.
+BLOCK_RATINGS = 2_000_000
+LEAST_BLOCKS = 8
 
 
 def fit(
@@ -27,16 +29,16 @@ def fit(
 ) -> ALSModel:
     """Fit ALS on ``user_id, item_id, rating``; every row counts, repeats included.
 
-    Raises ``ValueError`` on empty input (checked by reading at most one row), which ALS would
+    ``blocks`` defaults to one for each ``BLOCK_RATINGS`` ratings, so the same data, seed and blocks
+    give the same model on any cluster. Raises ``ValueError`` on empty input, which ALS would
     otherwise reject with a less helpful error.
     """
-    spark = ratings.sparkSession
-    if ratings.isEmpty():
+    ratings = ratings.select("user_id", "item_id", "rating").persist()  # counted, then fitted
+    n = ratings.count()
+    if n == 0:
         raise ValueError("no ratings to fit")
-    ensure_checkpoint_dir(spark)
-    # One block per core, capped: the exchange between user and item blocks grows with the
-    # product of their counts.
-    n_blocks = blocks or max(1, min(spark.sparkContext.defaultParallelism, MAX_BLOCKS))
+    ensure_checkpoint_dir(ratings.sparkSession)
+    n_blocks = blocks or max(LEAST_BLOCKS, -(-n // BLOCK_RATINGS))
     als = ALS(
         rank=rank,
         maxIter=iterations,
@@ -51,7 +53,9 @@ def fit(
         implicitPrefs=False,
         nonnegative=False,
     )
-    return als.fit(ratings.select("user_id", "item_id", "rating"))
+    model = als.fit(ratings)
+    ratings.unpersist()
+    return model
 
 
 def fit_factors(
@@ -133,8 +137,3 @@ def fit_invariants(ratings: DataFrame, users: DataFrame, items: DataFrame, rank:
         F.avg("sq_err").alias("train_mse"),
         F.var_pop("rating").alias("rating_var"),
     )
-
-
-def usable_factors(factors: DataFrame, rank: int) -> DataFrame:
-    """Keep only vectors of length ``rank`` without nulls."""
-    return factors.where(usable(F.col("features"), rank))

@@ -16,11 +16,11 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recforge.functions.vectors import usable
-from recforge.operators.sizing import BROADCAST_BUDGET, fits, maybe_broadcast, spread
+from recforge.operators.sizing import BROADCAST_BUDGET, fits, maybe_broadcast
 from recforge.sources.paths import ensure_checkpoint_dir
 
 # Task code of this module is shipped by value, so executors need only NumPy and PyArrow.
@@ -32,13 +32,15 @@ def _pairs(rank: int) -> list[tuple[int, int]]:
 
 
 def normal_equation_sums(
-    ratings: DataFrame, fixed: DataFrame, key: str, fixed_key: str, rank: int = 10, broadcast: bool | None = None
+    ratings: DataFrame, fixed: DataFrame, key: str, fixed_key: str, rank: int = 10, broadcast: bool | None = None,
+    keep_unknown: bool = False,
 ) -> DataFrame:
     """Per ``key``: n, the upper triangle of sum y y^T (``a_p_q``) and sum r y (``b_p``).
 
     ``fixed`` is a factor table ``id, features``; vectors not of length ``rank`` or holding
     nulls are ignored, and rows whose fixed id has no usable vector are skipped. The fixed side
     is broadcast when ``broadcast`` says so, or, when it is None, when its counted size fits.
+    ``keep_unknown`` keeps a key without usable rows, with n = 0 and sums of zero.
     """
     f = fixed.where(usable(F.col("features"), rank)).select(
         F.col("id").alias(fixed_key), *[F.col("features")[j].cast("double").alias(f"y{j}") for j in range(rank)]
@@ -47,10 +49,14 @@ def normal_equation_sums(
         side = maybe_broadcast(f, 8 * rank + 48)
     else:
         side = F.broadcast(f) if broadcast else f
-    rows = ratings.select(key, fixed_key, "rating").join(side, fixed_key)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(F.col(f"y{p}") * F.col(f"y{q}")).alias(f"a_{p}_{q}") for p, q in _pairs(rank)]
-    aggs += [F.sum(F.col("rating") * F.col(f"y{p}")).alias(f"b_{p}") for p in range(rank)]
+    rows = ratings.select(key, fixed_key, "rating").join(side, fixed_key, "left" if keep_unknown else "inner")
+
+    def total(x: Column) -> Column:
+        return F.sum(F.coalesce(x, F.lit(0.0)) if keep_unknown else x)
+
+    aggs = [F.count("y0").alias("n")]
+    aggs += [total(F.col(f"y{p}") * F.col(f"y{q}")).alias(f"a_{p}_{q}") for p, q in _pairs(rank)]
+    aggs += [total(F.col("rating") * F.col(f"y{p}")).alias(f"b_{p}") for p in range(rank)]
     return rows.groupBy(key).agg(*aggs)
 
 
@@ -112,11 +118,11 @@ def warm_start(
     Each iteration solves items from the current users, then users from the new items; an id
     with no usable row keeps its vector. Vectors not of length ``rank`` or holding nulls count
     as absent. The ratings are parsed once and kept for all half-steps; each half-step is
-checkpointed to cut the lineage. Returns (users, items) as
+    checkpointed to cut the lineage. Returns (users, items) as
     ``id, features ARRAY<DOUBLE>``.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
-    ratings = spread(ratings.select("user_id", "item_id", "rating")).persist()
+    ratings = ratings.select("user_id", "item_id", "rating").persist()
     u = users.where(usable(F.col("features"), rank)).select("id", F.col("features").cast("array<double>").alias("features"))
     i = items.where(usable(F.col("features"), rank)).select("id", F.col("features").cast("array<double>").alias("features"))
     # Sides only grow to (published ids + rated ids): decide once whether each is broadcast.
@@ -129,8 +135,10 @@ checkpointed to cut the lineage. Returns (users, items) as
     bc_users, bc_items = n_users * row <= budget, n_items * row <= budget
     for _ in range(iterations):
         new_i = fold_in(ratings, u, "item", rank, reg, bc_users).withColumnRenamed("item_id", "id")
+        new_i = new_i.checkpoint()  # read twice below
         i = new_i.unionByName(i.join(new_i.select("id"), "id", "left_anti")).checkpoint()
         new_u = fold_in(ratings, i, "user", rank, reg, bc_items).withColumnRenamed("user_id", "id")
+        new_u = new_u.checkpoint()
         u = new_u.unionByName(u.join(new_u.select("id"), "id", "left_anti")).checkpoint()
     ratings.unpersist()
     return u, i
@@ -158,7 +166,7 @@ def alternating_fit(
     (users, items) as ``id, features ARRAY<DOUBLE>``, checkpointed after each half-step.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
-    ratings = spread(ratings.select("user_id", "item_id", "rating")).persist()
+    ratings = ratings.select("user_id", "item_id", "rating").persist()
     u = hashed_start(ratings.select(F.col("user_id").alias("id")).distinct(), rank, seed).checkpoint()
     # The id sets do not change between iterations: decide once whether each side is broadcast.
     row = 8 * rank + 48

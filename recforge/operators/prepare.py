@@ -25,6 +25,15 @@ def split_train_test(ratings: DataFrame, seed: int = 42, train_percent: int = 80
     return ratings.withColumn("is_train", bucket < train_percent)
 
 
+def latest_per_pair(ratings: DataFrame) -> DataFrame:
+    """Each (user, item)'s newest row by ``ts``, then ``line_no``: ``user_id, item_id, rating, ts, line_no``.
+
+    A maximum over structs, so repeated pairs combine before the shuffle.
+    """
+    newest = F.max(F.struct("ts", "line_no", "rating")).alias("r")
+    return ratings.groupBy("user_id", "item_id").agg(newest).select("user_id", "item_id", "r.rating", "r.ts", "r.line_no")
+
+
 def merge_bag(history: DataFrame, batch: DataFrame, history_tag: str = "history", batch_tag: str = "new") -> DataFrame:
     """Bag union of stored history and newly arrived ratings; nothing is de-duplicated."""
     cols = ["user_id", "item_id", "rating", "ts"]

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Default budget for a broadcast side, in bytes.
 BROADCAST_BUDGET = 256 * 1024 * 1024
+# Most partitions that a small scan is spread over.
+SPREAD = 64
 
 
 def factor_row_bytes(rank: int) -> int:
@@ -30,13 +32,14 @@ def maybe_broadcast(df: DataFrame, row_bytes: int, budget: int = BROADCAST_BUDGE
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give ``df`` at least one partition per core before CPU-heavy or repeated work.
+    """Give the plain scan ``df`` of a small table enough partitions for CPU-heavy work.
 
     A small table stored as one row group scans as a single task; round-robin it over the
-    cluster's cores (an explicit count, which adaptive execution keeps). Inputs that already
-    have enough partitions, as any large table does, are returned unchanged without a shuffle.
+    cluster's cores, up to ``SPREAD`` (an explicit count, which adaptive execution keeps). Larger
+    tables are returned unchanged without a shuffle. Only for scans and persisted tables: counting
+    the partitions of anything else would run its shuffles.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = min(SPREAD, df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -11,25 +11,23 @@ row.
 * Many queries (all users): the candidates are broadcast and queries stream; each query's
   result is complete within its task.
 
-The broadcast side is size-checked: beyond the budget it is cut into chunks that each fit, one
-pass per chunk, and the per-chunk results are merged per query. Order is by score descending,
+The broadcast side is size-checked. Beyond the budget nothing is broadcast: both sides are dealt to
+blocks, the executors meet every pair of blocks, and a window merges each query's results. Order is by score descending,
 then by candidate id ascending, so ties resolve the same way everywhere.
 """
 
 from __future__ import annotations
 
-import math
-
 import sys
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recforge.functions.vectors import usable
-from recforge.operators.sizing import BROADCAST_BUDGET, spread
+from recforge.operators.sizing import BROADCAST_BUDGET
 
 # Task code of this module is shipped by value, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -228,20 +226,76 @@ def top_k(
         return spark.createDataFrame([], _OUT_SCHEMA)
     if n_q <= min(n_c, FEW_QUERIES) and approx_extra == 0:
         bc = sc.broadcast(_collect_side(q.withColumnRenamed("qid", "id"), rank))
-        return _rerank(_stream_candidates(spread(c), bc, k, rank), k)
-    chunks = max(1, math.ceil(n_c * row_bytes / budget))
-    q = spread(q)
-    results = []
-    for chunk in range(chunks):
-        part = c if chunks == 1 else c.where(F.pmod(F.xxhash64("cid"), F.lit(chunks)) == chunk)
-        bc = sc.broadcast(_collect_side(part.withColumnRenamed("cid", "id"), rank))
-        results.append(_stream_queries(q, bc, k, rank, approx_extra))
-    if chunks == 1:
-        return results[0]
-    merged = results[0]
-    for r in results[1:]:
-        merged = merged.unionByName(r)
-    return _rerank(merged.select("qid", "cid", "score"), k)
+        return _rerank(_stream_candidates(c, bc, k, rank), k)
+    if n_c * row_bytes > budget:
+        block = max(1, budget // row_bytes)
+        return _meet_blocks(q.withColumn("seen", F.array().cast("array<int>")), c, k, rank, -(-n_q // block), -(-n_c // block))
+    bc = sc.broadcast(_collect_side(c.withColumnRenamed("cid", "id"), rank))
+    return _stream_queries(q, bc, k, rank, approx_extra)
+
+
+def _meet_blocks(q: DataFrame, c: DataFrame, k: int, rank: int, q_blocks: int, c_blocks: int) -> DataFrame:
+    """Top-``k`` with both sides in blocks by hash; candidates in a query's ``seen`` are left out."""
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+
+    left = q.withColumn("i", F.pmod(F.xxhash64("qid"), F.lit(q_blocks))).withColumn("j", every(c_blocks))
+    right = c.withColumn("j", F.pmod(F.xxhash64("cid"), F.lit(c_blocks))).withColumn("i", every(q_blocks))
+
+    def meet(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        candidates = candidates.sort_by("cid")
+        cids = candidates["cid"].to_numpy().astype(np.int32)
+        out = []
+        if len(cids) and queries.num_rows:
+            cmat = _matrix(candidates["features"].combine_chunks(), rank)
+            qids, qmat = queries["qid"].to_numpy(), _matrix(queries["features"].combine_chunks(), rank)
+            seen = [np.intersect1d(s.values.to_numpy(zero_copy_only=False), cids) for s in queries["seen"]]
+            order = np.argsort([len(s) for s in seen], kind="stable")  # queries with long lists share blocks
+            for start in range(0, len(order), 64):
+                rows = order[start : start + 64]
+                ids, scores = _block_top(qmat[rows], cids, cmat, k + len(seen[rows[-1]]), 0)
+                for row, own, score in zip(rows, ids, scores):
+                    new = np.flatnonzero(~np.isin(own, seen[row]))[:k]
+                    out.append((np.full(len(new), qids[row]), own[new], score[new]))
+        columns = [np.concatenate(x) for x in zip(*out)] if out else [[], [], []]
+        return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int32(), pa.int32(), pa.float64()))], names=["qid", "cid", "score"])
+
+    met = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(meet, _PARTIAL_SCHEMA)
+    return _rerank(met, k)
+
+
+def recommend_unseen(users: DataFrame, items: DataFrame, rated: DataFrame, k: int = 10, rank: int = 10,
+                     per_block: int = 20_000) -> DataFrame:
+    """Top-``k`` items per user without those in ``rated`` (``user_id, item_id``):
+    ``user_id, rank, item_id, score``. A user's distinct rated items must fit into a task."""
+    seen = rated.select("user_id", "item_id").distinct().groupBy("user_id").agg(F.collect_list("item_id").alias("seen"))
+    q = users.where(usable(F.col("features"), rank)).select(F.col("id").alias("user_id"), "features")
+    q = q.join(seen, "user_id", "left").select(
+        F.col("user_id").alias("qid"), "features", F.coalesce("seen", F.array().cast("array<int>")).alias("seen")
+    )
+    c = items.where(usable(F.col("features"), rank)).select(F.col("id").alias("cid"), "features")
+    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    q_blocks, c_blocks = max(parts, -(-users.count() // per_block)), max(1, -(-items.count() // 1_000_000))
+    out = _meet_blocks(q, c, k, rank, q_blocks, c_blocks)
+    return out.select(F.col("qid").alias("user_id"), "rank", F.col("cid").alias("item_id"), "score")
+
+
+def similar_items(items: DataFrame, k: int = 10, rank: int = 10) -> DataFrame:
+    """The ``k`` other items with the largest cosine to each: ``item_id, rank, similar_item_id,
+    similarity``. Vectors of zeros take no part."""
+    x = F.transform("features", lambda v: v.cast("double"))
+    length = F.sqrt(F.aggregate(x, F.lit(0.0), lambda total, v: total + v * v))
+    unit = items.where(usable(F.col("features"), rank)).withColumn("length", length).where("length > 0").select(
+        "id", F.transform(x, lambda v: v / F.col("length")).alias("features")
+    )
+    # One more than asked for, as an item is among its own best; copies may put it anywhere.
+    near = top_k(unit, unit, k + 1, rank)
+    order = Window.partitionBy("qid").orderBy("rank")
+    return (
+        near.where(F.col("qid") != F.col("cid")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        .select(F.col("qid").alias("item_id"), "rank", F.col("cid").alias("similar_item_id"), F.col("score").alias("similarity"))
+    )
 
 
 def recommend_items(users: DataFrame, items: DataFrame, k: int = 10, rank: int = 10, **kw) -> DataFrame:

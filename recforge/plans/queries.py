@@ -48,12 +48,14 @@ def messages(spark: SparkSession, base: str) -> ingest.Parsed:
     return ingest.parse_messages(tables.rating_messages(spark, base))
 
 
+def _ingested(spark: SparkSession, parsed: ingest.Parsed, job: str) -> DataFrame:
+    """Typed rows as read back, after writing them and their quarantine."""
+    return programs.write_ingest(parsed, paths.new_run_dir(spark, job))[0]
+
+
 def ingest_strict_ratings(spark: SparkSession, base: str) -> DataFrame:
-    """Typed rows of the export under the strict ``::`` format, written as a table with its
-    quarantine and read back."""
-    out = paths.new_run_dir(spark, "ingest_strict_ratings")
-    ratings, _ = programs.write_ingest(export_strict(spark, base), out)
-    return ratings
+    """Typed rows of the export under the strict ``::`` format; rejected lines are quarantined."""
+    return _ingested(spark, export_strict(spark, base), "ingest_strict_ratings")
 
 
 def strict_ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -67,8 +69,9 @@ def validate_rating_export(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_lenient_ratings(spark: SparkSession, base: str) -> DataFrame:
-    """Typed rows of the export under the lenient ``::`` rules (optional timestamp)."""
-    return export_lenient(spark, base).accepted
+    """Typed rows of the export under the lenient ``::`` rules (optional timestamp); rejected
+    lines are quarantined."""
+    return _ingested(spark, export_lenient(spark, base), "ingest_lenient_ratings")
 
 
 def lenient_ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -77,8 +80,9 @@ def lenient_ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_history_log(spark: SparkSession, base: str) -> DataFrame:
-    """Typed rows of the behaviour-log directory under the comma rules."""
-    return history(spark, base).accepted
+    """Typed rows of the behaviour-log directory under the comma rules; rejected lines are
+    quarantined."""
+    return _ingested(spark, history(spark, base), "ingest_history_log")
 
 
 def history_log_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -92,8 +96,9 @@ def message_payload(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_rating_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Typed rows of the topic messages under the comma rules."""
-    return messages(spark, base).accepted
+    """Typed rows of the topic messages under the comma rules; rejected messages are
+    quarantined."""
+    return _ingested(spark, messages(spark, base), "ingest_rating_messages")
 
 
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -218,7 +223,7 @@ def audience_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def mean_predictor_baseline(spark: SparkSession, base: str) -> DataFrame:
     """Error of always predicting the mean rating of the lenient export."""
-    return scoring.mean_predictor(ingest_lenient_ratings(spark, base))
+    return scoring.mean_predictor(export_lenient(spark, base).accepted)
 
 
 # ---------------------------------------------------------------- scoring with the published model
@@ -232,20 +237,20 @@ def _published(spark: SparkSession, base: str):
 def score_pairs_keep_cold(spark: SparkSession, base: str) -> DataFrame:
     """Every lenient export row scored with the published model; NaN when cold."""
     users, items = _published(spark, base)
-    rows = ingest_lenient_ratings(spark, base).select("line_no", "user_id", "item_id", "rating")
+    rows = export_lenient(spark, base).accepted.select("line_no", "user_id", "item_id", "rating")
     return scoring.score_pairs(rows, users, items, "nan", RANK)
 
 
 def score_pairs_drop_cold(spark: SparkSession, base: str) -> DataFrame:
     """Export (user, item) pairs scored with the published model; cold pairs dropped."""
     users, items = _published(spark, base)
-    rows = ingest_lenient_ratings(spark, base).select("line_no", "user_id", "item_id")
+    rows = export_lenient(spark, base).accepted.select("line_no", "user_id", "item_id")
     return scoring.score_pairs(rows, users, items, "drop", RANK)
 
 
 def actual_vs_predicted(spark: SparkSession, base: str) -> DataFrame:
     """Plain join of actual ratings and predictions on (user, item): n x n rows per pair."""
-    return scoring.actual_vs_predicted(ingest_lenient_ratings(spark, base), score_pairs_drop_cold(spark, base))
+    return scoring.actual_vs_predicted(export_lenient(spark, base).accepted, score_pairs_drop_cold(spark, base))
 
 
 def training_mse(spark: SparkSession, base: str) -> DataFrame:
@@ -273,12 +278,9 @@ def predictions_by_user_desc(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_predictions_text(spark: SparkSession, base: str) -> DataFrame:
-    """Write actual-versus-predicted pairs as one text file (twice: the second run replaces the
-    first) and return the lines written."""
+    """Write actual-versus-predicted pairs as one text file and return the lines written."""
     out = paths.new_run_dir(spark, "export_predictions_text")
-    pairs = actual_vs_predicted(spark, base)
-    store.write_pair_text(pairs, out)
-    return store.write_pair_text(pairs, out)
+    return store.write_pair_text(actual_vs_predicted(spark, base), out)
 
 
 # ---------------------------------------------------------------- factor tables and models
@@ -291,10 +293,9 @@ def factor_preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def export_factor_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Export the published factors (Parquet and text), replacing an earlier export."""
+    """Export the published factors as Parquet and text."""
     users, items = _published(spark, base)
     out = paths.new_run_dir(spark, "export_factor_tables")
-    store.write_factor_exports(users, items, out)
     return store.write_factor_exports(users, items, out)
 
 
@@ -302,16 +303,14 @@ def model_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Save the published factors as a model, load it back and return the loaded factors."""
     users, items = _published(spark, base)
     out = paths.new_run_dir(spark, "model_round_trip")
-    model = store.FactorModel(users, items, RANK)
-    model.save(out)
-    model.save(out)
+    store.FactorModel(users, items, RANK).save(out)
     loaded = store.FactorModel.load(spark, out)
     return als.factor_rows(loaded.users, loaded.items)
 
 
 def fit_factors_full(spark: SparkSession, base: str) -> DataFrame:
     """Fit rank 10, 6 iterations, lambda 0.01 on every leniently parsed export row."""
-    model = als.fit(ingest_lenient_ratings(spark, base), RANK, 6, LAMBDA)
+    model = als.fit(export_lenient(spark, base).accepted, RANK, 6, LAMBDA)
     return als.model_factor_rows(model)
 
 
@@ -323,7 +322,7 @@ def fit_factors_holdout(spark: SparkSession, base: str) -> DataFrame:
 
 def fit_invariants(spark: SparkSession, base: str) -> DataFrame:
     """Facts of a full fit: id coverage, vector length, finiteness, training MSE vs variance."""
-    ratings = ingest_lenient_ratings(spark, base)
+    ratings = export_lenient(spark, base).accepted
     model = als.fit(ratings, RANK, 6, LAMBDA)
     return als.fit_invariants(ratings, model.userFactors, model.itemFactors, RANK)
 
@@ -378,7 +377,7 @@ def retrain_from_shop_log(spark: SparkSession, base: str) -> DataFrame:
     new version with factor exports; returns the published factors."""
     merged = merge_history_with_batch(spark, base)
     root = paths.new_run_dir(spark, "retrain_from_shop_log")
-    result = programs.retrain_and_publish(merged, f"{root}/models", 1, f"{root}/exports")
+    result = programs.retrain_and_publish(merged, f"{root}/models", 1, f"{root}/exports", method="sums")
     return result.factors
 
 
@@ -387,13 +386,19 @@ def retrain_from_shop_log(spark: SparkSession, base: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, base: str) -> DataFrame:
     """Holdout program: strict ingest, 80/20 split, fit (5 iterations), test RMSE."""
-    return programs.holdout_evaluation(tables.rating_lines(spark, base)).summary
+    result = programs.holdout_evaluation(tables.rating_lines(spark, base))
+    return result.report(paths.new_run_dir(spark, "holdout_evaluation"))
+
+
+def holdout_rmse_by_lambda(spark: SparkSession, base: str, lambdas: tuple[float, ...] = (0.01, 0.1, 1.0)) -> DataFrame:
+    """Holdout error for several regularisations on one split, with the best one marked."""
+    return programs.holdout_by_lambda(tables.rating_lines(spark, base), lambdas)
 
 
 def full_batch_training(spark: SparkSession, base: str) -> DataFrame:
     """Full-batch program: lenient ingest, fit, scores, MSE, exports, top 10 for one user."""
     out = paths.new_run_dir(spark, "full_batch_training")
-    return programs.full_batch_training(tables.rating_lines(spark, base), out, TEST_ACCOUNT).predictions
+    return programs.full_batch_training(tables.rating_lines(spark, base), out, TEST_ACCOUNT).report(f"{out}/reports")
 
 
 def recommend_parts_for_customers(spark: SparkSession, base: str) -> DataFrame:
@@ -428,6 +433,22 @@ def recommend_all_items(spark: SparkSession, base: str) -> DataFrame:
     return topk.recommend_users(items, users, TOP_N, RANK)
 
 
+def recommend_unseen_items(spark: SparkSession, base: str) -> DataFrame:
+    """Top 10 items for every user of the published factors, without those the user has rated."""
+    users, items = _published(spark, base)
+    return topk.recommend_unseen(users, items, unified(spark, base), TOP_N, RANK)
+
+
+def similar_items(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 items most like each item of the published factors, by cosine."""
+    return topk.similar_items(tables.item_vectors(spark, base), TOP_N, RANK)
+
+
+def latest_rating_per_pair(spark: SparkSession, base: str) -> DataFrame:
+    """The current stars of each user and item in the strictly parsed export."""
+    return prepare.latest_per_pair(export_strict(spark, base).accepted)
+
+
 def recommend_audience(spark: SparkSession, base: str) -> DataFrame:
     """Top 10 for each distinct listed user the model knows, once per user, then per list."""
     users, items = _published(spark, base)

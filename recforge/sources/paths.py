@@ -7,8 +7,10 @@ under the SQL warehouse folder. Each run takes a fresh sub-folder, so runs never
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -16,6 +18,23 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def if_found(read: Callable[[], DataFrame], *also: str) -> DataFrame | None:
+    """``read()``, or None if its path does not exist. Any other failure is raised, except those whose
+    conditions ``also`` lists."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", *also):
+            return None
+        raise
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself wrote in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/recforge/{job}/{uuid.uuid4().hex}"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recforge.operators.sizing import spread
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
@@ -28,24 +30,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def rating_lines(spark: SparkSession, base: str) -> DataFrame:
     """The ``::`` ratings export: ``line_no BIGINT, line STRING``."""
-    return read_table(spark, base, "rating_lines").select("line_no", "line")
+    return spread(read_table(spark, base, "rating_lines")).select("line_no", "line")
 
 
 def history_lines(spark: SparkSession, base: str) -> DataFrame:
     """The behaviour-log directory as landed lines: ``log_file STRING, line STRING``."""
-    return read_table(spark, base, "history_lines").select("log_file", "line")
+    return spread(read_table(spark, base, "history_lines")).select("log_file", "line")
 
 
 def rating_messages(spark: SparkSession, base: str) -> DataFrame:
     """The rating topic as landed: partition, offset, key, value and broker time."""
-    return read_table(spark, base, "rating_messages").select(
+    return spread(read_table(spark, base, "rating_messages")).select(
         "topic_partition", "msg_offset", "msg_key", "msg_value", "msg_time"
     )
 
 
 def user_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Published user factors as ``id INT, features ARRAY<FLOAT>``."""
-    df = read_table(spark, base, "user_vectors")
+    df = spread(read_table(spark, base, "user_vectors"))
     return df.select(df.user_id.cast("int").alias("id"), df.features.cast("array<float>").alias("features")).where(
         df.user_id.between(-(2**31), 2**31 - 1)
     )
@@ -53,7 +55,7 @@ def user_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def item_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Published item factors as ``id INT, features ARRAY<FLOAT>``."""
-    df = read_table(spark, base, "item_vectors")
+    df = spread(read_table(spark, base, "item_vectors"))
     return df.select(df.item_id.cast("int").alias("id"), df.features.cast("array<float>").alias("features")).where(
         df.item_id.between(-(2**31), 2**31 - 1)
     )

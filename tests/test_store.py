@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from recforge.functions.formatting import parse_pair_line
@@ -118,3 +119,17 @@ def test_positions_with_ties_and_any_partitioning(spark):
         keys = [(-r["a"], r["b"]) for r in by_pos]
         assert keys == sorted(keys)
         assert sorted((r["a"], r["b"]) for r in out) == sorted(rows)
+
+
+def test_failed_second_publish_keeps_the_first_model(spark):
+    users, items = _factors(spark)
+    root = paths.new_run_dir(spark, "test_republish")
+    store.publish(store.FactorModel(users, items, 2), root, 1)
+    broken = store.FactorModel(users.where("id = 1"), items.withColumn("features", F.raise_error(F.lit("stopped"))), 2)
+    with pytest.raises(Exception, match="stopped"):
+        store.publish(broken, root, 1)
+    version, model = store.load_latest(spark, root)
+    assert version == 1 and model.users.count() == 2 and model.items.count() == 1
+    store.publish(store.FactorModel(users.where("id = 2"), items, 2), root, 1)
+    assert store.load_latest(spark, root)[1].users.count() == 1
+    assert store.committed_versions(spark, root).count() == 1

@@ -110,3 +110,27 @@ def test_select_top_matches_sorting_with_heavy_ties():
             want = sorted(zip(-scores[r], ids))[: min(k, n)]
             assert list(got_i[r]) == [int(i) for _, i in want]
             assert list(got_s[r]) == [-s for s, _ in want]
+
+
+def test_blocks_beyond_the_broadcast_budget_and_unseen_items(spark):
+    rng = np.random.default_rng(9)
+    table = lambda n: [(int(i), [float(x) for x in rng.integers(-2, 3, 4)]) for i in range(n)]
+    users, items = table(70), table(90)
+    u, i = (spark.createDataFrame(t, "id int, features array<float>") for t in (users, items))
+
+    def best(user, vector, without=()):
+        scores = sorted((-float(np.dot(vector, v)), j) for j, v in items if j not in without)[:5]
+        return [(user, n + 1, j, -s) for n, (s, j) in enumerate(scores)]
+
+    got = topk.top_k(u, i, 5, 4, budget=3000)
+    assert sorted(map(tuple, got.collect())) == sorted(r for a, v in users for r in best(a, v))
+    rated = {3: set(range(88)), 4: set(range(90)), 5: {1, 2, 3}}
+    rows = spark.createDataFrame([(a, j) for a, js in rated.items() for j in js] * 2, "user_id int, item_id int")
+    got = topk.recommend_unseen(u, i, rows, 5, 4)
+    assert sorted(map(tuple, got.collect())) == sorted(r for a, v in users for r in best(a, v, rated.get(a, ())))
+
+
+def test_similar_items_leave_out_themselves(spark):
+    items = spark.createDataFrame([(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0]), (4, [0.0, 0.0]), (5, [5.0, 0.0])], "id int, features array<float>")
+    got = [tuple(r) for r in topk.similar_items(items, 2, 2).orderBy("item_id", "rank").collect()]
+    assert got == [(1, 1, 2, 1.0), (1, 2, 5, 1.0), (2, 1, 1, 1.0), (2, 2, 5, 1.0), (3, 1, 1, 0.0), (3, 2, 2, 0.0), (5, 1, 1, 1.0), (5, 2, 2, 1.0)]
