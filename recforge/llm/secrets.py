@@ -128,7 +128,10 @@ def find_secrets(docs: DataFrame, labelled: DataFrame, path_col: str = "source",
     ``labelled`` has ``doc_id, start, secret`` (1 or 0) for reviewed findings.
     """
     found = stored(candidates(docs, path_col), "secrets")
-    reviewed = labelled.where(F.col("secret").isin(0, 1)).groupBy("doc_id", "start").agg(F.max("secret").cast("double").alias("label"))
+    reviewed = stored(
+        labelled.where(F.col("secret").isin(0, 1)).groupBy("doc_id", "start").agg(F.max("secret").cast("double").alias("label")),
+        "secret-labels",
+    )
     share = F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(1, reviewed.count() // labelled_rows))) == 0
     known = found.join(reviewed.where(share), ["doc_id", "start"]).select("label", array_to_vector("features").alias("features")).persist()
     score = F.lit(1.0)
