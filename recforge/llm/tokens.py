@@ -25,6 +25,8 @@ LETTERS = [c for c in map(chr, range(0x41, 0x100)) if WORD.fullmatch(c)]
 # Parts kept per worker before the memory is given back, and the longest part worth keeping.
 REMEMBERED = 1_500_000
 LONGEST = 48
+# Characters of text cut into parts at a time.
+AT_ONCE = 1_000_000
 
 
 def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -68,10 +70,20 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as bytes of ``dtype``; a null text is empty."""
+        out, group, size = [], [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= AT_ONCE:
+                out += self._encode_group(group)
+                group, size = [], 0
+        return out + self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         known = self.known
-        parts = [self.parts(t or "") for t in texts]
+        parts = [self.parts(t) for t in texts]
         new = {p for ps in parts for p in ps if p not in known}
         long = {p for p in new if len(p) > LONGEST}
         short = list(new - long)
