@@ -48,7 +48,9 @@ def test_elias_fano_round_trip(values):
     assert [coded[i] for i in range(len(values))] == values
 
 
-def test_cached_encoding_equals_the_tokenizer():
+@pytest.mark.parametrize("at_once", [1, 40, 1_000_000])
+def test_cached_encoding_equals_the_tokenizer(monkeypatch, at_once):
+    monkeypatch.setattr("recforge.llm.tokens.AT_ONCE", at_once)
     coder = encoder(tokenizer_file())
     got = [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(ODD_TEXTS)]
     assert got == [coder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
