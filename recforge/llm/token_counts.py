@@ -19,16 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recforge.llm.tokens import CUT, Encoder, encoder
+from recforge.llm.tokens import Encoder, encoder
 
 LEAF_CHARS = 256
 TREE = "array<bigint>"
 
 
-def leaves(text: str, size: int = LEAF_CHARS) -> list[str]:
+def leaves(text: str, coder: Encoder, size: int = LEAF_CHARS) -> list[str]:
     """The text cut before single words, into parts of ``size`` characters or a little more."""
     parts, start = [], 0
-    while len(text) - start > size and (cut := CUT.search(text, start + size)):
+    while len(text) - start > size and (cut := coder.cut.search(text, start + size)):
         parts.append(text[start : cut.start()])
         start = cut.start()
     return [*parts, text[start:]]
@@ -73,9 +73,9 @@ def edit(text: str, tree: SegmentTree, coder: Encoder, start: int, removed: int,
     """Replace ``removed`` characters at ``start``; returns the new text and the characters encoded."""
     start = min(max(0, start), len(text))
     end = min(len(text), start + max(0, removed))
-    # A leaf's first two characters allow the cut before it: an edit there touches the leaf before.
-    first, begin = tree.find(max(0, start - 2))
-    last, last_begin = tree.find(max(0, end - 1, start - 2))
+    # A leaf's first characters allow the cut before it: an edit there touches the leaf before.
+    first, begin = tree.find(max(0, start - coder.reach))
+    last, last_begin = tree.find(max(0, end - 1, start - coder.reach))
     stop = last_begin + int(tree.chars[last]) + len(inserted) - (end - start)
     text = text[:start] + inserted + text[end:]
     region = text[begin:stop]
@@ -91,7 +91,7 @@ def with_trees(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer)
         for batch in batches:
-            parts = [leaves(t or "") for t in batch["text"].to_pylist()]
+            parts = [leaves(t or "", coder) for t in batch["text"].to_pylist()]
             counts = iter(coder.count([p for ps in parts for p in ps]))
             trees = [SegmentTree.build([len(p) for p in ps], [next(counts) for _ in ps]) for ps in parts]
             yield pa.RecordBatch.from_arrays(

@@ -2,7 +2,9 @@
 
 The tokenizer splits a text into pieces before it merges bytes, and a piece never reaches across
 the place before a single space that a non-space character follows. A text can therefore be cut
-at all such places and its parts encoded on their own. Corpora repeat their words, so parts are
+at all such places and its parts encoded on their own. The string of an added token, such as
+<|endoftext|>, gets that token's id, as in the tokenizer's own ``encode``; white space in front of it is
+split differently, so no cut is made there. Corpora repeat their words, so parts are
 encoded once per worker and then looked up. A part that is one Latin word, with at most a full stop
 or comma behind it, needs no splitting and goes straight to the tokenizer's merges.
 """
@@ -15,10 +17,6 @@ from functools import lru_cache
 
 import numpy as np
 
-# A space before a non-space character: the text may be cut in front of it.
-CUT = re.compile(r" (?=\S)")
-# A space where the text may not be cut: before other white space, or at the end.
-NO_CUT = re.compile(r" (?:\s|\Z)")
 # One word of Latin letters, and what may follow it.
 WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 LETTERS = [c for c in map(chr, range(0x41, 0x100)) if WORD.fullmatch(c)]
@@ -42,7 +40,14 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        strings = "|".join(map(re.escape, added)) or r"\Z"
+        # A space before a non-space character: the text may be cut in front of it.
+        self.cut = re.compile(rf" (?=\S)(?!{strings})")
+        # A space where the text may not be cut: before other white space or an added token, or at the end.
+        self.no_cut = re.compile(rf" (?:\s|\Z|{strings})")
+        # Characters that decide whether a cut is allowed in front of them.
+        self.reach = 1 + max(map(len, added), default=1)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
         # The tokenizer's own stand-ins for the bytes of a space and of each Latin letter.
@@ -98,11 +103,10 @@ class Encoder:
         """Number of tokens of each text."""
         return [len(ids) // self.dtype.itemsize for ids in self.encode(texts)]
 
-    @staticmethod
-    def parts(text: str) -> list[str]:
+    def parts(self, text: str) -> list[str]:
         """The text cut at spaces, which belong to the part behind them and are left out. The first
         part, which has none, is marked with one: no other part begins with a space."""
-        parts = CUT.split(text) if NO_CUT.search(text) else text.split(" ")
+        parts = self.cut.split(text) if self.no_cut.search(text) else text.split(" ")
         parts[0] = f" {parts[0]}"
         return parts
 

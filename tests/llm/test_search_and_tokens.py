@@ -8,14 +8,16 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from recforge.llm.elias_fano import EliasFano
-from recforge.llm.token_counts import apply_edits, with_trees
+from recforge.llm.token_counts import SegmentTree, apply_edits, edit, leaves, with_trees
 from recforge.llm.token_files import Reader, read_tokens, write_tokens
 from recforge.llm.tokens import encoder, tokenizer_file
 from recforge.llm.top_k import top_k
 
 ODD_TEXTS = ["", " ", "  a", "a  b", "a \n b", " \n", "a\n b", "a b ", "a  b　c", " \0x y\0 \0", "don't 'll", "a \x1c b", "<|endoftext|> x",
+             "a <|endoftext|>", "a     <|endoftext|><|endoftext|> b", "\n\n <|endoftext|>  <|endoftext", "x<|endoftext|>\n y",
              "Élan naïve, straße. 12 345", None, "x" * 5000, "ab cd. " * 3000]
 
 
@@ -53,15 +55,17 @@ def test_cached_encoding_equals_the_tokenizer(monkeypatch, at_once):
     monkeypatch.setattr("recforge.llm.tokens.AT_ONCE", at_once)
     coder = encoder(tokenizer_file())
     got = [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(ODD_TEXTS)]
-    assert got == [coder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
+    plain = Tokenizer.from_file(tokenizer_file())
+    assert got == [plain.encode(t or "", add_special_tokens=False).ids for t in ODD_TEXTS]
+    assert got[ODD_TEXTS.index("a <|endoftext|>")][-1] == plain.token_to_id("<|endoftext|>")
 
 
 def test_token_files_round_trip(spark, tmp_path):
     docs = [(i * 7 % 101, t) for i, t in enumerate(ODD_TEXTS * 3)] + [(None, "no id"), (3, "again")]
     df = spark.createDataFrame([(i, t, 1) for i, t in docs], "doc_id bigint, text string, start int").repartition(4)
     write_tokens(df, str(tmp_path), tokenizer_file(), end_id=2)
-    coder = encoder(tokenizer_file())
-    ids = lambda t: [*coder.tokenizer.encode(t or "", add_special_tokens=False).ids, 2]
+    plain = Tokenizer.from_file(tokenizer_file())
+    ids = lambda t: [*plain.encode(t or "", add_special_tokens=False).ids, 2]
     got = sorted(read_tokens(spark, str(tmp_path)).collect(), key=lambda r: r.start)
     assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
     assert [r.doc_id for r in got] == sorted((i for i, _ in docs), key=lambda i: -1 if i is None else i)
@@ -80,7 +84,7 @@ def test_counts_after_edits_equal_a_full_recount(spark):
     edits = [(d, s, rng.randint(-5, 3000), rng.choice([0, 1, 2, 700]), rng.choice(["", " ", "x", "  y ", "word " * 200])) for d in range(23) for s in range(8)]
     edits += [(1, 99, None, None, None), (777, 1, 0, 1, "unknown document")]
     after = apply_edits(with_trees(docs, tokenizer_file()), spark.createDataFrame(edits, "doc_id bigint, seq int, start int, removed int, inserted string"), tokenizer_file()).collect()
-    coder = encoder(tokenizer_file()).tokenizer
+    coder = Tokenizer.from_file(tokenizer_file())
     for r in after:
         text = texts[r.doc_id] or ""
         for _, _, start, removed, inserted in sorted(e for e in edits if e[0] == r.doc_id):
@@ -90,3 +94,18 @@ def test_counts_after_edits_equal_a_full_recount(spark):
         assert r.tokens[1] == len(coder.encode(text, add_special_tokens=False).ids)
         assert r.chars[1] == len(text)
     assert len(after) == 23
+
+
+def test_counts_follow_edits_that_make_and_break_added_tokens():
+    rng, coder, plain = random.Random(3), encoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    pieces = ["<|endoftext|>", "<|endof", "text|>", " ", "   ", "\n", "word", "<"]
+    for _ in range(40):
+        text = "".join(rng.choices(pieces, k=400))
+        parts = leaves(text, coder, 20)
+        tree = SegmentTree.build([len(p) for p in parts], coder.count(parts))
+        for _ in range(30):
+            start, removed, inserted = rng.randrange(len(text)), rng.choice([0, 1, 5, 40]), rng.choice(["", *pieces])
+            new, _ = edit(text, tree, coder, start, removed, inserted)
+            assert new == text[:start] + inserted + text[start + removed :]
+            text = new
+            assert tree.tokens[1] == len(plain.encode(text, add_special_tokens=False).ids)
