@@ -1,6 +1,7 @@
 """Scanning documents for secrets, with a random forest that drops false positives.
 
-Any long run of key-like characters is a candidate. Whether it is a secret shows in its length, in how
+Any long run of characters that keys are made of is a candidate, ordinary long words too, and so is a
+value of any length that is assigned to a name such as password or token. Whether it is a secret shows in its length, in how
 usual its character transitions and words are in the corpus, in the path it was found under and in the
 words around it. Transitions and common words are counted over all documents. The forest learns from
 labelled findings, a bounded sample of them if there are very many, and scores every candidate.
@@ -28,13 +29,26 @@ from pyspark.sql import functions as F
 from recforge.llm.common import stored
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-KEY_LIKE = re.compile(r"[0-9]|[a-z][A-Z]")
+# A name, an assignment and the value's opening quote, if any. Possessive, so that long runs are read once.
+ASSIGNED = re.compile(r"""(?<![\w-])([\w-]++)["'`]?+\s*+[:=>]++\s*+(["'`]?+)""")
+SECRET_NAME = re.compile(r"pass|pwd|pin|token|secret|key|cred|auth|kennwort|contrase|clave", re.IGNORECASE)
+# The value up to its closing quote; without quotes up to white space or what ends a value in markup and URLs.
+VALUES = {q: re.compile(rf"[^{q}\n]+") for q in "\"'`"} | {"": re.compile(r"""[^\s"'`<>&]+""")}
 WORD = re.compile(r"[a-z]{3,6}")
 BEFORE, AFTER, PATHS = 24, 8, 8  # buckets for hashed words and paths
 CONTEXT = 60  # characters looked at on either side
 FINDING = "doc_id bigint, start bigint, finding string, features array<double>"
 
 
+def find_candidates(text: str) -> list[tuple[int, str]]:
+    """Start and string of every candidate; of two with the same start, the longer one."""
+    found = {m.start(): m.group() for m in CANDIDATE.finditer(text)}
+    for m in ASSIGNED.finditer(text):
+        if SECRET_NAME.search(m.group(1)) and (value := VALUES[m.group(2)].match(text, m.end())):
+            found[m.end()] = max(found.get(m.end(), ""), value.group().rstrip(",;") or value.group(), key=len)
+    return sorted(found.items())
+
+
 def count_patterns(docs: DataFrame) -> DataFrame:
     """``key, n`` over all texts: pairs of characters (two bytes), and words of three to six letters."""
 
@@ -80,7 +94,7 @@ class Features:
         return min(1.0, n / max(1, len(text)))
 
     def of(self, finding: str, before: str, after: str, path: str | None) -> list[float]:
-        steps = [self.usual.get(a + b, -8.0) for a, b in zip(finding, finding[1:])]
+        steps = [self.usual.get(a + b, -8.0) for a, b in zip(finding, finding[1:])] or [0.0]
         kinds = [sum(map(test, finding)) / len(finding) for test in (str.isdigit, str.isupper)]
         out = [float(len(finding)), sum(steps) / len(steps), min(steps), self.covered(finding), *kinds, len(set(finding)) / len(finding)]
         near = np.zeros(BEFORE + AFTER + PATHS)
@@ -94,7 +108,7 @@ class Features:
 
 
 def candidates(docs: DataFrame, path_col: str = "source", common: float = 1e-5) -> DataFrame:
-    """``doc_id, start, finding, features`` of every key-like run of characters.
+    """``doc_id, start, finding, features`` of every candidate.
 
     A word is common from that share of all counted words, so there are 1 / ``common`` at most.
     """
@@ -108,10 +122,10 @@ def candidates(docs: DataFrame, path_col: str = "source", common: float = 1e-5)
         for batch in batches:
             rows = []
             for doc, text, path in zip(*(c.to_pylist() for c in batch.columns)):
-                for m in CANDIDATE.finditer(text or ""):
-                    if KEY_LIKE.search(m.group()):
-                        around = text[max(0, m.start() - CONTEXT) : m.start()], text[m.end() : m.end() + CONTEXT]
-                        rows.append((doc, m.start(), m.group(), features.of(m.group(), *around, path)))
+                for start, finding in find_candidates(text or ""):
+                    end = start + len(finding)
+                    around = text[max(0, start - CONTEXT) : start], text[end : end + CONTEXT]
+                    rows.append((doc, start, finding, features.of(finding, *around, path)))
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [()] * 4, kinds)], names=["doc_id", "start", "finding", "features"]
