@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recforge.llm import decontamination, line_dedup, mixing, quality, simhash, substring_dedup, token_files
+from recforge.llm.fill_in_middle import fill_in_middle, restore
 from recforge.llm.top_k import top_k
 from recforge.sources.tables import read_table
 
@@ -63,3 +64,12 @@ def mix_languages(spark: SparkSession, base: str) -> DataFrame:
 def write_token_files(spark: SparkSession, base: str) -> DataFrame:
     """Write all documents as token files, each ending with id 2, and read them back."""
     return token_files.round_trip(read_table(spark, base, "documents"))
+
+
+def fill_in_middle_examples(spark: SparkSession, base: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    examples = restore(fill_in_middle(read_table(spark, base, "documents")))
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
