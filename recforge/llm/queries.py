@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recforge.llm import decontamination, line_dedup, mixing, quality, simhash, substring_dedup, token_files
 from recforge.llm.fill_in_middle import fill_in_middle, restore
 from recforge.llm.top_k import top_k
+from recforge.llm.whitening import whiten
 from recforge.sources.tables import read_table
 
 # Share of the training tokens that each language should have.
@@ -73,3 +74,8 @@ def fill_in_middle_examples(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """All embeddings on their 8 leading principal axes, uncorrelated and with variance one."""
+    return whiten(read_table(spark, base, "embeddings"), components=8, scale=1024, offset=100_000)
