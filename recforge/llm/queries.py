@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recforge.llm import decontamination, line_dedup, mixing, quality, simhash, substring_dedup, token_files
 from recforge.llm.fill_in_middle import fill_in_middle, restore
+from recforge.llm.language_model import score_documents
 from recforge.llm.top_k import top_k
 from recforge.llm.whitening import whiten
 from recforge.sources.tables import read_table
@@ -79,3 +80,8 @@ def fill_in_middle_examples(spark: SparkSession, base: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """All embeddings on their 8 leading principal axes, uncorrelated and with variance one."""
     return whiten(read_table(spark, base, "embeddings"), components=8, scale=1024, offset=100_000)
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log-probability of every document under a recurrent model that hasn't seen a seventh of them."""
+    return score_documents(read_table(spark, base, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
