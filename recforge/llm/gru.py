@@ -96,8 +96,8 @@ class Network:
         parts = [p.reshape(s).copy() for p, s in zip(parts, shapes)]
         return Network(self.n_words, dict(zip(self.NAMES, parts[:4])), dict(zip(self.NAMES, parts[4:])))
 
-    def _forward(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """States after each step, with a last row of ones, and what the way back needs.
+    def _forward(self, before: np.ndarray, state: np.ndarray, learns: bool) -> tuple[np.ndarray, tuple]:
+        """States after each step, with a last row of ones, and what the way back needs if it ``learns``.
 
         All arrays are features x steps x lanes, so that every operation runs along the lanes.
         """
@@ -105,22 +105,20 @@ class Network:
         own = np.ascontiguousarray(self.weights["inputs"][before.ravel()].T).reshape(3 * h, steps, lanes)
         turned = np.ascontiguousarray(self.weights["recurrent"].T)
         out = np.ones((h + 1, steps, lanes), dtype)
-        came, gates, fresh, mixed = (np.empty((n * h, steps, lanes), dtype) for n in (1, 2, 1, 1))
+        came, gates, fresh, mixed = (np.empty((n * h, steps if learns else 0, lanes), dtype) for n in (1, 2, 1, 1))
         keep = (before != END).astype(dtype)
         for t in range(steps):
             state = state * keep[t]
-            came[:, t] = state
             through = turned @ state
-            mixed[:, t] = through[2 * h :]
             gate = own[: 2 * h, t] + through[: 2 * h]
             np.tanh(gate, out=gate)
             gate += 1
             gate *= 0.5  # the logistic function of twice the sum
-            gates[:, t] = gate
             new = gate[h:] * through[2 * h :]
             new += own[2 * h :, t]
             np.tanh(new, out=new)
-            fresh[:, t] = new
+            if learns:
+                came[:, t], gates[:, t], fresh[:, t], mixed[:, t] = state, gate, new, through[2 * h :]
             state -= new
             state *= gate[:h]
             state += new
@@ -211,7 +209,7 @@ class Network:
         logs = np.zeros(len(lanes.ids), np.float32)
         state = np.zeros((self.hidden, len(lanes.first)), self.weights["words"].dtype)
         for at, before in lanes.windows():
-            out, saved = self._forward(before, state[:, : at.shape[1]])
+            out, saved = self._forward(before, state[:, : at.shape[1]], rate > 0)
             found, gradients = self._predict(out.reshape(len(out), -1), lanes.ids[at.ravel()], rate)
             logs[at.ravel()] = found
             state = out[:-1, -1]

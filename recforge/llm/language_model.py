@@ -212,25 +212,34 @@ def _score(texts: DataFrame, network: Network | None, vocabulary: Vocabulary, ch
             endings = np.fromiter(map(ending, words), np.int64, len(words))
             ids = np.where(np.arange(len(words)) < n_own, np.arange(len(words)), n_own + endings).astype(np.int32)
             base = np.where(resolved, np.log10(count + 1) + vocabulary.unseen, 0.0)
-            fixed = np.log10(count + 1) - log_mass[endings] + vocabulary.seen
+            fixed = np.where(resolved, np.log10(count + 1) - log_mass[endings] + vocabulary.seen, 0.0)
             fixed[:n_own] = vocabulary.seen
-            lanes = Lanes.of([ids[c] for c in coded], LANES)
-            logs = network.run(lanes) if network else np.zeros(len(lanes.ids), np.float32)
+            # From here on in the order of the lanes; what fills them up is number -1, an entry added at the end.
+            lanes = Lanes.of(coded, LANES)
+            word = lanes.ids
+            lanes.ids = np.r_[ids, np.int32(-1)][word]
+            logs = network.run(lanes) / np.float32(math.log(10)) if network else np.zeros(len(word), np.float32)
+            by_start = np.argsort(lanes.starts)
+            starts = lanes.starts[by_start]
+
+            def total(of_words: np.ndarray, more: np.ndarray | float = 0.0) -> np.ndarray:
+                out = np.empty(len(docs))
+                out[by_start] = np.add.reduceat(np.r_[of_words, 0.0][word] + more, starts)
+                return out
+
+            unsure = np.flatnonzero(~np.r_[resolved, True][word])
+            own_logs = logs[unsure].astype(float)
+            logs[unsure] = 0
+            known, base_sum = total(count > 0).astype(np.int64), total(base)
+            score = total(fixed, logs) if network else base_sum
             sizes = np.array([len(c) for c in coded])
-            ends = np.cumsum(sizes)
-            word, doc = np.concatenate(coded), np.repeat(np.arange(len(docs)), sizes)
-            place = np.arange(len(word)) + np.repeat(lanes.starts - (ends - sizes), sizes)
-            logs = logs[place] / math.log(10)
-            sure = resolved[word]
-            known = np.bincount(doc, count[word] > 0, len(docs)).astype(np.int64)
-            base_sum = np.bincount(doc, base[word], len(docs))
-            score = np.bincount(doc, np.where(sure, fixed[word] + logs, 0.0), len(docs)) if network else base_sum
             # Words to look up in the table, once for each document.
-            pair, first = np.unique(doc[~sure].astype(np.int64) << 32 | word[~sure], return_inverse=True)
+            doc = by_start[np.searchsorted(starts, unsure, side="right") - 1]
+            pair, first = np.unique(doc << 32 | word[unsure], return_inverse=True)
             rest_word, rest_doc = pair & 0xFFFFFFFF, pair >> 32
             rest = pa.StructArray.from_arrays(
                 [pa.array([words[w] for w in rest_word.tolist()], pa.binary()), pa.array(np.bincount(first, minlength=len(pair)), pa.int64()),
-                 pa.array(np.bincount(first, logs[~sure], len(pair)), pa.float64()), pa.array(endings[rest_word], pa.int32())],
+                 pa.array(np.bincount(first, own_logs, len(pair)), pa.float64()), pa.array(endings[rest_word], pa.int32())],
                 names=["word", "n", "logs", "ending"],
             )
             offsets = np.searchsorted(rest_doc, np.arange(len(docs) + 1)).astype(np.int32)
