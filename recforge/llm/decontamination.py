@@ -6,8 +6,10 @@ Aho-Corasick automaton finds all piece hits in a text; each hit tells where the
 Myers' bit-parallel distance decides there. Texts and items are compared in lower case with single
 spaces.
 
-Defined results: null and empty texts hold nothing. Items without text are skipped, as are those
-shorter than ``MIN_CHARS``, which ordinary prose would hold. Repeated items are reported each.
+Items shorter than ``SHORT`` characters are only found unchanged, and as whole words.
+
+Defined results: null and empty texts hold nothing. Items without text are skipped. Repeated items are
+reported each.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_CHARS = 24
+SHORT = 24
 HITS = "array<struct<item_id: bigint, distance: int>>"
 
 
@@ -46,13 +48,19 @@ def best_distance(pattern: str, text: str) -> int:
     return best
 
 
+def _is_whole(text: str, start: int, end: int) -> bool:
+    """Whether no word reaches into ``text[start:end]`` from outside."""
+    joined = lambda i: 0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum()
+    return not joined(start) and not joined(end)
+
+
 class Matcher:
     """Finds ``items`` (id, text) with up to ``errors`` of their length in edits."""
 
     def __init__(self, items: list[tuple[int | None, str]], errors: float):
         import ahocorasick
 
-        self.items = [(i, p, int(len(p) * errors)) for i, t in items if len(p := plain(t)) >= MIN_CHARS]
+        self.items = [(i, p, int(len(p) * errors) if len(p) >= SHORT else 0) for i, t in items if (p := plain(t))]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, pattern, budget) in enumerate(self.items):
             cuts = [len(pattern) * k // (budget + 1) for k in range(budget + 2)]
@@ -76,7 +84,10 @@ class Matcher:
                 tried.add((n, start))
                 _, pattern, budget = self.items[n]
                 if text.startswith(pattern, max(0, start)):
-                    found[n] = 0
+                    if len(pattern) >= SHORT or _is_whole(text, start, start + len(pattern)):
+                        found[n] = 0
+                    continue
+                if not budget:
                     continue
                 distance = best_distance(pattern, text[max(0, start - budget) : start + len(pattern) + budget])
                 if distance <= budget:
@@ -98,7 +109,7 @@ def leaks(items: list[tuple[int | None, str]], text: str = "text", errors: float
 
 def item_slices(benchmark: DataFrame, slice_chars: int = 20_000_000) -> Iterator[list[tuple[int | None, str]]]:
     """The items in slices of about ``slice_chars`` characters, each small enough to broadcast."""
-    items = benchmark.where(F.length("text") >= MIN_CHARS).select(F.col("item_id").cast("bigint").alias("item_id"), "text")
+    items = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("bigint").alias("item_id"), "text")
     slices = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // slice_chars)
     for n in range(slices):
         own = items.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(slices)) == n)
@@ -113,8 +124,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.08) -> D
     return found.select("doc_id", F.inline("hits"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.08) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    for items in item_slices(benchmark):
+def without_leaks(docs: DataFrame, benchmark: DataFrame, errors: float = 0.08, least_words: int = 4) -> DataFrame:
+    """``docs`` without those that hold a benchmark item of ``least_words`` words or more. Fewer words,
+    such as an answer "yes", are no sign of a leak."""
+    telling = benchmark.where(F.size(F.split(F.trim("text"), r"\s+")) >= least_words)
+    for items in item_slices(telling):
         docs = docs.where(F.size(leaks(items, errors=errors)) == 0)
     return docs

@@ -91,10 +91,10 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],
     share = sum(weights[d] for d in domains)
     total = room * max(x * share / weights[d] for x, d in zip(present, domains))
     targets = [total * weights[d] / share for d in domains]
-    for _ in range(max_steps):
+    for n in range(max_steps + 1):
         now = totals() if mixture.steps else present
         mixture.totals = {d: (x, t) for d, x, t in zip(domains, now, targets)}
-        if max(abs(x / t - 1) for x, t in zip(now, targets)) <= tolerance:
+        if max(abs(x / t - 1) for x, t in zip(now, targets)) <= tolerance or n == max_steps:
             break
         # In units of each domain's present tokens the steepest useful step has length one.
         mixture.steps.append([(t - x) / p for x, t, p in zip(now, targets, present)])
@@ -102,11 +102,18 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, weights: dict[str, float],
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], least: float = 0.0) -> DataFrame:
-    """``doc_id, n_tokens, domain, rate`` for every document; ``domain`` is the likeliest one."""
+    """``doc_id, n_tokens, domain, rate, domain_tokens, domain_target`` for every document.
+
+    ``domain`` is the likeliest one; the last two are its expected tokens at the fitted rates and what it
+    should have. They differ where the steps ended before the targets were met, or no rates can meet them.
+    """
     mixture, own = fit_mixture(docs, labelled, weights, least)
     domains = F.array(*map(F.lit, mixture.domains)).cast("array<string>")
     likeliest = F.get(domains, (F.array_position("degrees", F.array_max("degrees")) - 1).cast("int"))
-    return own.select("doc_id", "n_tokens", likeliest.alias("domain"), mixture.rate().alias("rate"))
+    totals = [F.get(F.array(*[F.lit(float(mixture.totals[d][i])) for d in mixture.domains if mixture.totals]).cast("array<double>"),
+                    (F.array_position("degrees", F.array_max("degrees")) - 1).cast("int")) for i in (0, 1)]
+    return own.select("doc_id", "n_tokens", likeliest.alias("domain"), mixture.rate().alias("rate"),
+                      totals[0].alias("domain_tokens"), totals[1].alias("domain_target"))
 
 
 def mixed(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]) -> DataFrame:

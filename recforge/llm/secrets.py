@@ -1,7 +1,7 @@
 """Scanning documents for secrets, with a random forest that drops false positives.
 
-Any long run of characters that keys are made of is a candidate, ordinary long words too, and so is a
-value of any length that is assigned to a name such as password or token. Whether it is a secret shows in its length, in how
+Any long run of characters that keys are made of is a candidate, ordinary long words and runs joined by
+dots too, and so is a value of any length that is assigned to a name, or a password in a URL. Whether it is a secret shows in its length, in how
 usual its character transitions and words are in the corpus, in the path it was found under and in the
 words around it. Transitions and common words are counted over all documents. The forest learns from
 labelled findings, a bounded sample of them if there are very many, and scores every candidate.
@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from recforge.llm.common import stored
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+DOTTED = re.compile(r"(?<![\w.-])[\w-]++(?:\.[\w-]++){2,}+")
+IN_URL = re.compile(r"://[^\s/:@]*+:([^\s/@]++)@")
 # A name, an assignment and the value's opening quote, if any. Possessive, so that long runs are read once.
 ASSIGNED = re.compile(r"""(?<![\w-])([\w-]++)["'`]?+\s*+[:=>]++\s*+(["'`]?+)""")
-SECRET_NAME = re.compile(r"pass|pwd|pin|token|secret|key|cred|auth|kennwort|contrase|clave", re.IGNORECASE)
 # The value up to its closing quote; without quotes up to white space or what ends a value in markup and URLs.
 VALUES = {q: re.compile(rf"[^{q}\n]+") for q in "\"'`"} | {"": re.compile(r"""[^\s"'`<>&]+""")}
 WORD = re.compile(r"[a-z]{3,6}")
@@ -41,11 +42,16 @@ FINDING = "doc_id bigint, start bigint, finding string, features array<double>"
 
 
 def find_candidates(text: str) -> list[tuple[int, str]]:
-    """Start and string of every candidate; of two with the same start, the longer one."""
+    """Start and string of every candidate; of two with the same start, the longer one,
+    but a URL's password ends before the host."""
     found = {m.start(): m.group() for m in CANDIDATE.finditer(text)}
+    more = [(m.start(), m.group()) for m in DOTTED.finditer(text) if len(m.group()) >= 16]
     for m in ASSIGNED.finditer(text):
-        if SECRET_NAME.search(m.group(1)) and (value := VALUES[m.group(2)].match(text, m.end())):
-            found[m.end()] = max(found.get(m.end(), ""), value.group().rstrip(",;") or value.group(), key=len)
+        if value := VALUES[m.group(2)].match(text, m.end()):
+            more.append((m.end(), value.group().rstrip(",;") or value.group()))
+    for start, value in more:
+        found[start] = max(found.get(start, ""), value, key=len)
+    found |= {m.start(1): m.group(1) for m in IN_URL.finditer(text)}
     return sorted(found.items())
 
 

@@ -20,15 +20,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recforge.llm.common import groups_for, stored
+from recforge.llm.common import groups_for, id_or_lowest, stored
 from recforge.llm.components import components
 from recforge.llm.hamming_tree import Tree, link_close
 
-# Fingerprints that only null ids have are numbered from here up, so ids must be below. Two that get
-# the same number differ in their top two bits at most.
-UNNAMED = 2**62
-
-
 def fingerprint(text: str | None, shingle: int) -> int:
     """A bit is 1 if more than half of the word shingles' hashes have it; signed 64-bit."""
     words = (text or "").encode().lower().split()
@@ -43,15 +38,15 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
-    """``id, fp`` for every row."""
+    """``id, content, fp`` for every row; ``content`` is a hash of the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_py(), shingle) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.int64())], names=["id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["content"], pa.array(found, pa.int64())], names=["id", "content", "fp"])
 
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(run, "id bigint, fp bigint")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("content"), F.col(text_col).alias("text"))
+    return texts.mapInArrow(run, "id bigint, content bigint, fp bigint")
 
 
 def close_links(points: DataFrame, max_bits: int, per_shard: int = 100_000, sample_rows: int = 65_536) -> DataFrame:
@@ -83,6 +78,18 @@ def close_links(points: DataFrame, max_bits: int, per_shard: int = 100_000, samp
     return dealt.groupBy("shard").applyInArrow(link, "a bigint, b bigint")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """:func:`fingerprints` with the ``component`` of each, named by its smallest fingerprint; and the
+    smallest id of each component that holds several fingerprints, in column ``name``."""
+    own = stored(fingerprints(docs, id_col, text_col, shingle), "simhash")
+    points = stored(own.groupBy("fp").agg(F.min("id").alias("lowest")), "simhash-points")
+    roots = components(close_links(points.select(F.col("fp").alias("id"), "fp"), max_bits))
+    found = stored(points.join(roots, points.fp == roots.node, "left").select("fp", "lowest", F.coalesce("root", "fp").alias("component")), "simhash-groups")
+    linked = found.where("fp <> component").select("component").distinct()
+    names = stored(found.join(linked, "component", "left_semi").groupBy("component").agg(F.min("lowest").alias("name")), "simhash-names")
+    return own.join(found, "fp"), names
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                     max_bits: int = 2) -> DataFrame:
     """``<id_col>, fp, component_id`` for every row of ``docs``.
@@ -90,16 +97,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id that can be reached by steps between fingerprints at most
     ``max_bits`` bits apart.
     """
-    own = stored(fingerprints(docs, id_col, text_col, shingle), "simhash")
-    points = stored(
-        own.groupBy("fp").agg(F.min("id").alias("id"))
-        .select(F.coalesce("id", F.pmod("fp", F.lit(UNNAMED)) + UNNAMED).alias("id"), "fp"),
-        "simhash-points",
-    )
-    roots = components(close_links(points, max_bits))
-    named = points.join(roots, points.id == roots.node, "left").select(
-        "fp", F.coalesce("root", "id").alias("component")
+    rows, names = _grouped(docs, id_col, text_col, shingle, max_bits)
+    return rows.join(names, "component", "left").select(
+        F.col("id").alias(id_col), "fp", F.coalesce("name", "lowest").alias("component_id")
     )
-    return own.join(named, "fp").select(
-        F.col("id").alias(id_col), "fp", F.when(F.col("component") < UNNAMED, F.col("component")).alias("component_id")
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                      max_bits: int = 2) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that with the smallest id, and of several
+    under one id, that whose text has the smallest hash. A null id counts as the smallest."""
+    rows = _grouped(docs, id_col, text_col, shingle, max_bits)[0].groupBy("component", id_or_lowest("id").alias("id"), "content").agg(
+        F.count("*").alias("copies")
     )
+    kept = stored(rows.groupBy("component").agg(F.min(F.struct("id", "content", "copies")).alias("row")).select("row.*"), "simhash-kept")
+    same_row = (id_or_lowest(id_col) == kept["id"]) & (F.xxhash64(text_col) == kept["content"])
+    single, repeated = (docs.join(kept.where(c), same_row, "left_semi") for c in ("copies = 1", "copies > 1"))
+    return single.unionAll(repeated.dropDuplicates([id_col, text_col]))

@@ -7,8 +7,9 @@ the group that counts this part of the hash range; however often a passage occur
 once from each batch. The answer is one bit for each hash. The batch then merges its repeated
 windows into maximal intervals and removes their words.
 
-At this width one false removal is expected for about 10^12 distinct windows. Larger batches suit
-larger tables: with b batches and g groups, b x g packed rows are exchanged.
+At this width one false removal is expected for about 10^12 distinct windows. Batches and groups are
+sized by bytes. A batch sends a group nothing if it has none of its hashes, so packed rows never
+outnumber the windows, however many batches and groups there are.
 
 Defined results: a null text has no words. A null id sorts below all others. Rows that repeat an id
 are not compared with each other. An empty table gives an empty one. Other columns are ignored.
@@ -107,7 +108,7 @@ def _batch_of(bounds: list[int], column: str) -> Column:
 
 
 def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13,
-                   batch_bytes: int = 8 << 20) -> DataFrame:
+                   batch_bytes: int = 8 << 20, group_bytes: int = 32 << 20) -> DataFrame:
     """``<id_col>, text, n_words, n_removed`` for every row of ``docs``.
 
     A word goes if a window of ``window`` words covers it that a document with a smaller id has
@@ -115,11 +116,12 @@ def dedup_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     texts = docs.select(id_or_lowest(id_col).alias("doc"), F.col(text_col).alias("text"))
-    n_batches = groups_for(spark, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, batch_bytes)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_batches = groups_for(spark, size, batch_bytes)
     cuts = [i / n_batches for i in range(1, n_batches)]
     bounds = texts.agg(F.percentile_approx("doc", cuts, 50 * n_batches)).first()[0] or []
     batches = texts.select(_batch_of(sorted(set(bounds)), "doc").alias("batch"), "doc", "text").groupBy("batch")
-    groups = n_batches
+    groups = groups_for(spark, 2 * size, group_bytes)  # a word takes about half as many bytes as its window's hash
 
     def send(key: tuple, batch: pa.Table) -> pa.Table:
         keys = Windows(batch, window).keys

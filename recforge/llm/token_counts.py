@@ -69,8 +69,11 @@ class SegmentTree:
             leaf //= 2
 
 
-def edit(text: str, tree: SegmentTree, coder: Encoder, start: int, removed: int, inserted: str) -> tuple[str, int]:
-    """Replace ``removed`` characters at ``start``; returns the new text and the characters encoded."""
+def edit(text: str, tree: SegmentTree, coder: Encoder, start: int, removed: int, inserted: str) -> tuple[str, SegmentTree, int]:
+    """Replace ``removed`` characters at ``start``; returns the new text, its tree and the characters encoded.
+
+    A region that has outgrown its leaves is cut again, so later edits there encode little.
+    """
     start = min(max(0, start), len(text))
     end = min(len(text), start + max(0, removed))
     # A leaf's first characters allow the cut before it: an edit there touches the leaf before.
@@ -79,10 +82,17 @@ def edit(text: str, tree: SegmentTree, coder: Encoder, start: int, removed: int,
     stop = last_begin + int(tree.chars[last]) + len(inserted) - (end - start)
     text = text[:start] + inserted + text[end:]
     region = text[begin:stop]
+    if len(region) > 2 * LEAF_CHARS * (last - first + 1):
+        parts = leaves(region, coder)
+        sizes, counts = tree.chars[tree.first :].tolist(), tree.tokens[tree.first :].tolist()
+        own = slice(first - tree.first, last + 1 - tree.first)
+        sizes[own], counts[own] = map(len, parts), coder.count(parts)
+        used = [i for i, n in enumerate(sizes) if n] or [0]
+        return text, SegmentTree.build([sizes[i] for i in used], [counts[i] for i in used]), len(region)
     tree.put(first, len(region), coder.count([region])[0])
     for leaf in range(first + 1, last + 1):
         tree.put(leaf, 0, 0)
-    return text, len(region)
+    return text, tree, len(region)
 
 
 def with_trees(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,7 +132,7 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame
             for doc, text, chars, tokens, changes in zip(*(c.to_pylist() for c in batch.columns)):
                 tree, text, encoded = SegmentTree(np.array(chars), np.array(tokens)), text or "", 0
                 for e in changes or ():
-                    text, n = edit(text, tree, coder, e["start"], e["removed"], e["inserted"])
+                    text, tree, n = edit(text, tree, coder, e["start"], e["removed"], e["inserted"])
                     encoded += n
                 rows.append((doc, text, tree.chars, tree.tokens, tokens[1], encoded))
             kinds = (pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.int64())

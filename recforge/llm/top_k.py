@@ -6,7 +6,9 @@ floor for its kth score overall, and it visits only the shards whose covering ra
 above that floor. In each shard a dual-tree search meets the queries, in blocks, with the data.
 
 Defined results: vectors that are null or hold a null or non-finite component take no part. Shorter
-vectors count as padded with zeros. Rows that repeat a query's id are not among its answers. An
+vectors count as padded with zeros. Rows that
+repeat another in id and vector count once; a query has no answers under its own id, and is answered
+once for each of its vectors. An
 empty table gives an empty result. Other columns are ignored.
 """
 
@@ -49,11 +51,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
           vector_col: str = "embedding", per_shard: int = 50_000, per_block: int = 10_000, sample_rows: int = 10_000) -> DataFrame:
     """``query_id, rank, vec_id, score`` of the ``k`` best other vectors for each query row."""
     spark = vectors.sparkSession
-    points = stored(whole_steps(vectors, id_col, vector_col, is_query, scale), "top-k")
-    n, n_queries, width = points.agg(
-        F.count("*"), F.count_if("query"), F.coalesce(F.max(F.size("vector")), F.lit(0))
-    ).first()
-    shards, blocks = groups_for(spark, n, per_shard), max(1, -(-n_queries // per_block))
+    points = stored(whole_steps(vectors, id_col, vector_col, is_query, scale).distinct(), "top-k")
+    n, width = points.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    shards = groups_for(spark, n, per_shard)
     drawn = points.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n // sample_rows))) == 0).select("id", "vector").toArrow()
     sample, sample_ids = _matrix(drawn["vector"], width), drawn["id"].to_numpy()
     centres = sample[farthest_first(sample.astype(np.float64), shards)[0]].astype(np.float64) if len(sample) else np.zeros((1, width))
@@ -92,25 +92,44 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256, id
                 names=["shard", "floor", "id", "vector"],
             )
 
-    def search(key: tuple, queries: pa.Table, data: pa.Table) -> pa.Table:
-        names = queries["id"].to_numpy()
-        ids, scores = largest_products(
-            _matrix(queries["vector"], width), names, _matrix(data["vector"], width), data["id"].to_numpy(), k,
-            np.maximum(queries["floor"].to_numpy(), float(NONE)).astype(np.int64),
-        )
-        query, _ = found = np.nonzero(scores > NONE)
-        return pa.table({"query_id": names[query], "vec_id": ids[found], "score": scores[found]})
-
-    asked = (
-        placed.where("query").select("id", "vector").mapInArrow(visit, "shard bigint, floor double, id bigint, vector array<bigint>")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    )
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shards come one after the other, each with its data first; its queries are met in blocks."""
+        shard, data, asked = None, [], []
+
+        def answers() -> pa.RecordBatch:
+            queries, held = pa.Table.from_batches(asked), pa.Table.from_batches(data)
+            names = queries["id"].to_numpy()
+            ids, scores = largest_products(
+                _matrix(queries["vector"], width), names, _matrix(held["vector"], width), held["id"].to_numpy(), k,
+                np.maximum(queries["floor"].to_numpy(), float(NONE)).astype(np.int64),
+            )
+            query, _ = found = np.nonzero(scores > NONE)
+            columns = [names[query], queries["key"].to_numpy()[query], ids[found], scores[found]]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "key", "vec_id", "score"])
+
+        for batch in batches:
+            own, is_query = batch["shard"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
+            cuts = np.r_[0, np.flatnonzero((own[1:] != own[:-1]) | (is_query[1:] != is_query[:-1])) + 1, len(own)] if len(own) else [0]
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                if own[low] != shard:
+                    if data and asked:
+                        yield answers()
+                    shard, data, asked = own[low], [], []
+                (asked if is_query[low] else data).append(batch.slice(low, high - low))
+                if data and sum(map(len, asked)) >= per_block:
+                    yield answers()
+                    asked = []
+        if data and asked:
+            yield answers()
+
+    asked = placed.where("query").select("id", "vector").mapInArrow(visit, "shard bigint, floor double, id bigint, vector array<bigint>")
     held = placed.join(F.broadcast(cut), "node").select(  # one row for each node
-        (F.col("first") + F.pmod(F.xxhash64("id"), "pieces")).alias("shard"), "id", "vector",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))).alias("block"),
+        (F.col("first") + F.pmod(F.xxhash64("id"), "pieces")).alias("shard"), F.lit(None).cast("double").alias("floor"), "id", "vector"
     )
-    found = asked.groupBy("shard", "block").cogroup(held.groupBy("shard", "block")).applyInArrow(
-        search, "query_id bigint, vec_id bigint, score bigint"
+    # Every vector is sent once, however many queries there are.
+    met = held.withColumn("asks", F.lit(False)).unionByName(asked.withColumn("asks", F.lit(True))).withColumn("key", F.xxhash64("vector"))
+    found = met.repartition("shard").sortWithinPartitions("shard", "asks").mapInArrow(
+        search, "query_id bigint, key bigint, vec_id bigint, score bigint"
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -91,6 +91,18 @@ def test_near_duplicates_are_linked_in_steps(documents):
     assert got == {(i, int(f)): int(n) for (i, _), f, n in zip(rows, fps.view(np.int64), names)}
 
 
+def test_one_row_of_each_group_stays(spark, documents):
+    rows, df = documents
+    df = df.unionAll(df.limit(9)).unionAll(spark.createDataFrame([(5, "another text under id 5", 1, "x", 2, 3), (None, "no id, other words", 1, "x", 2, 3)], SCHEMA))
+    groups = {(r.fp, r.component_id) for r in near_duplicates(df).collect()}
+    kept = simhash.one_of_each_group(df)
+    assert kept.columns == df.columns
+    left = near_duplicates(kept).collect()
+    # One row each, of nameless groups too; two groups have id 5 as their smallest.
+    assert len(left) == len({c if c is not None else f for f, c in groups}) + 1
+    assert {(r.doc_id, r.text) for r in kept.collect()} >= {(5, "another text under id 5")}
+
+
 def test_fingerprint_takes_the_majority_of_all_shingles():
     import xxhash
 
@@ -119,6 +131,14 @@ def test_every_close_pair_shares_a_leaf_and_is_linked():
     assert (root[a] == root[b]).all()
 
 
+def test_links_of_a_hub_are_not_shuffled(spark, monkeypatch):
+    """With three hubs at most, the one in the middle of a star is still found to be one."""
+    monkeypatch.setattr("recforge.llm.components.HUBS", 4)
+    links = [(500, i) for i in range(100)] + [(200 + i, 201 + i) for i in range(60)]
+    got = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
+    assert got == {i: 0 for i in [*range(1, 100), 500]} | {i: 200 for i in range(201, 261)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(139, 90), (7, 7)]
     got = {r.node: r.root for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}

@@ -26,8 +26,11 @@ def test_top_k_equals_brute_force_with_ties_and_odd_rows(spark):
     vectors = [(i, [float(x) for x in rng.normal(0, 0.2, 6)]) for i in range(300)]
     vectors += [(i, vectors[0][1]) for i in range(300, 400)]  # many copies of one vector
     odd = [(1000, None), (1050, [1.0, None, 0.0]), (1100, [float("nan")] * 6), (1150, [float("inf")] * 6), (None, [1.0] * 6), (1200, [0.5])]
-    df = spark.createDataFrame([(i, v, 0, 1.0) for i, v in vectors + odd], "vec_id bigint, embedding array<double>, node int, score double")
-    got = {(r.query_id, r.rank, r.vec_id, r.score) for r in top_k(df, F.col("vec_id") % 50 == 0, k=5).collect()}
+    again = [vectors[50], vectors[50], vectors[3], vectors[100]]  # repeated rows, queries among them
+    df = spark.createDataFrame([(i, v, 0, 1.0) for i, v in vectors + odd + again], "vec_id bigint, embedding array<double>, node int, score double")
+    found = top_k(df, F.col("vec_id") % 50 == 0, k=5, per_block=3).collect()
+    got = {(r.query_id, r.rank, r.vec_id, r.score) for r in found}
+    assert len(got) == len(found)
     rows = {i: np.floor(np.array(v + [0.0] * (6 - len(v))) * 256).astype(int) for i, v in [*vectors, odd[-1]]}
     want = set()
     for q in rows:
@@ -96,6 +99,16 @@ def test_counts_after_edits_equal_a_full_recount(spark):
     assert len(after) == 23
 
 
+def test_little_is_encoded_after_a_long_insertion():
+    coder = encoder(tokenizer_file())
+    text, tree = "a few words", SegmentTree.build([11], coder.count(["a few words"]))
+    text, tree, _ = edit(text, tree, coder, 5, 0, " more words" * 20_000)
+    for at in (0, 1000, 100_000, len(text)):
+        text, tree, encoded = edit(text, tree, coder, at, 1, "x y")
+        assert encoded < 1000
+    assert tree.tokens[1] == coder.count([text])[0] and tree.chars[1] == len(text)
+
+
 def test_counts_follow_edits_that_make_and_break_added_tokens():
     rng, coder, plain = random.Random(3), encoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
     pieces = ["<|endoftext|>", "<|endof", "text|>", " ", "   ", "\n", "word", "<"]
@@ -105,7 +118,7 @@ def test_counts_follow_edits_that_make_and_break_added_tokens():
         tree = SegmentTree.build([len(p) for p in parts], coder.count(parts))
         for _ in range(30):
             start, removed, inserted = rng.randrange(len(text)), rng.choice([0, 1, 5, 40]), rng.choice(["", *pieces])
-            new, _ = edit(text, tree, coder, start, removed, inserted)
+            new, tree, _ = edit(text, tree, coder, start, removed, inserted)
             assert new == text[:start] + inserted + text[start + removed :]
             text = new
             assert tree.tokens[1] == len(plain.encode(text, add_special_tokens=False).ids)
