@@ -9,7 +9,6 @@ folder, so that a failure costs one step only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recforge.llm import decontamination, mixing, quality, simhash, token_files
 from recforge.llm.common import stored
@@ -25,9 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    keep = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(keep, docs["doc_id"].eqNullSafe(keep["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    return simhash.one_of_each_group(docs, shingle=3, max_bits=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
