@@ -4,8 +4,8 @@ Two views judge a document: its content (shares of hashed byte pairs) and its pa
 (source, language, size and line layout). Each view has a logistic regression. Over a few rounds,
 what one view is sure of among unlabelled documents becomes training data for the other. A last
 regression over both views' scores, on labelled documents that neither has seen, calibrates and
-combines them. Training uses bounded samples of the labelled and unlabelled documents; scoring covers
-every document and its whole text.
+combines them. Training takes a bounded sample of the labelled documents and all unlabelled ones; scoring
+covers every document and its whole text.
 
 Defined results: null texts, sources and languages are values of their own; a null or negative size
 counts as zero. Labels other than 0 and 1 are ignored, as are labels of unknown documents. Without
@@ -19,9 +19,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recforge.llm.common import stored
+
 PAIRS = 256  # hashed byte pairs
 NAMES = 24  # hashed sources and languages
 VIEWS = ("content", "page")
@@ -73,64 +77,52 @@ class QualityModel:
         return run(*INPUTS)
 
 
-def regression(x: np.ndarray, y: np.ndarray, strength: float = 1.0) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a ridge logistic regression, by Newton's method."""
-    spread = x.std(0) + 1e-6
-    rows = np.c_[x / spread, np.ones(len(x))]
-    w, ridge = np.zeros(rows.shape[1]), np.r_[np.full(x.shape[1], strength), 1e-6]
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
-        curve = (rows * (p * (1 - p) + 1e-6)[:, None]).T @ rows + np.diag(ridge)
-        step = np.linalg.solve(curve, rows.T @ (y - p) - ridge * w)
-        w += step
-        if np.abs(step).max() < 1e-4:
-            break
-    return w[:-1] / spread, float(w[-1])
-
-
-def co_train(views: dict[str, np.ndarray], good: np.ndarray, held: np.ndarray, rounds: int, sure: float) -> QualityModel | None:
-    """Train on a sample: ``good`` is 1, 0 or NaN (unlabelled); ``held`` rows calibrate."""
-    known = ~np.isnan(good)
-    if len(set(good[known & held])) < 2 or len(set(good[known & ~held])) < 2:
-        held = known  # too few labels to hold some back
-        if len(set(good[known])) < 2:
-            return None
-        taught = {v: good.copy() for v in VIEWS}
-    else:
-        taught = {v: np.where(held, np.nan, good) for v in VIEWS}
-    edge = np.log(sure / (1 - sure))
-    for n in range(rounds + 1):
-        fitted = {v: regression(views[v][t], taught[v][t]) for v in VIEWS for t in [~np.isnan(taught[v])]}
-        logits = {v: views[v] @ fitted[v][0] + fitted[v][1] for v in VIEWS}
-        for v, other in (VIEWS, VIEWS[::-1]) if n < rounds else ():
-            certain = ~known & (np.abs(logits[other]) >= edge)
-            taught[v] = np.where(certain, logits[other] > 0, np.where(known, taught[v], np.nan))
-    both = np.stack([logits[v] for v in VIEWS], 1)[known & held]
-    return QualityModel(fitted, regression(np.clip(both, -30, 30), good[known & held]))
-
-
-def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rounds: int = 3, sure: float = 0.98,
-        labelled_rows: int = 10_000, pool_rows: int = 10_000) -> QualityModel | None:
-    """Co-train on about ``labelled_rows`` labelled and ``pool_rows`` unlabelled documents; None
-    without labels of both kinds. A view is ``sure`` of a document beyond that probability."""
-
-    def share(n: int, rows: int, salt: int) -> Column:
-        return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.lit(max(1, n // rows))) == 0
+def regression(rows: DataFrame, features: str, label: Column, ridge: float = 1.0) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression on the rows where ``label`` isn't null, which
+    Spark fits over all of them at once."""
+    taught = rows.select(label.alias("label"), array_to_vector(F.col(features).cast("array<double>")).alias("features")).where("label is not null")
+    model = LogisticRegression(regParam=ridge / max(1, taught.count()), maxIter=25).fit(taught)
+    return model.coefficients.toArray(), float(model.intercept)
+
+
+def co_train(rows: DataFrame, rounds: int, sure: float) -> QualityModel:
+    """Train on ``good`` (1, 0, or null if unlabelled), ``held`` and both views; ``held`` rows calibrate."""
+    edge = float(np.log(sure / (1 - sure)))
+    taught = F.when(~F.col("held"), F.col("good"))
+    fitted = {v: regression(rows, v, taught) for v in VIEWS}
+
+    def logit(view: str) -> Column:
+        weights, shift = fitted[view]
+        score = F.aggregate(F.zip_with(view, F.array(*map(F.lit, weights.tolist())), lambda x, w: x * w), F.lit(shift), lambda a, x: a + x)
+        return F.greatest(F.lit(-30.0), F.least(F.lit(30.0), score))
 
+    for _ in range(rounds):
+        scored = stored(rows.withColumns({f"{v}_logit": logit(v) for v in VIEWS}), "quality-round")
+        certain = lambda other: F.when(F.col("good").isNull() & (F.abs(f"{other}_logit") >= edge), (F.col(f"{other}_logit") > 0).cast("double"))
+        fitted = {v: regression(scored, v, F.coalesce(taught, certain(other))) for v, other in (VIEWS, VIEWS[::-1])}
+    both = rows.where("held and good is not null").select("good", F.array(*map(logit, VIEWS)).alias("logits"))
+    return QualityModel(fitted, regression(both, "logits", F.col("good")))
+
+
+def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", rounds: int = 2, sure: float = 0.98,
+        labelled_rows: int = 10_000) -> QualityModel | None:
+    """Co-train on about ``labelled_rows`` labelled documents and all unlabelled ones; None without labels
+    of both kinds. A view is ``sure`` of a document beyond that probability."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id").agg(
         F.max(F.col(label).cast("double")).alias("good")
     )
-    known = known.where(share(known.count(), labelled_rows, 1))
-    picked = docs.select("doc_id", *INPUTS).join(F.broadcast(known), "doc_id", "left").where(
-        F.col("good").isNotNull() | share(docs.count(), pool_rows, 2)
-    )
-    held = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(4)) == 0
+    known = known.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(max(1, known.count() // labelled_rows))) == 0)
+    held = F.coalesce(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(4)) == 0, F.lit(False))
     views = F.pandas_udf(both_views, "content array<float>, page array<float>")(*INPUTS)
-    sample = picked.select(F.coalesce(held, F.lit(False)).alias("held"), "good", views.alias("v")).select("held", "good", "v.*").toArrow()
-    if not sample.num_rows:
+    rows = docs.select("doc_id", *INPUTS).join(F.broadcast(known), "doc_id", "left").select(held.alias("held"), "good", views.alias("v"))
+    rows = stored(rows.select("held", "good", "v.*"), "quality-views")
+    kinds = {(r["held"], r["good"]) for r in rows.where("good is not null").select("held", "good").distinct().collect()}
+    if len({good for _, good in kinds}) < 2:
         return None
-    matrices = {v: sample[v].combine_chunks().flatten().to_numpy().reshape(sample.num_rows, -1).astype(float) for v in VIEWS}
-    return co_train(matrices, sample["good"].to_numpy().astype(float), sample["held"].to_numpy(), rounds, sure)
+    if len(kinds) < 4:  # too few labels to hold some back
+        both = rows.where("good is not null")
+        rows = rows.withColumn("held", F.lit(False)).unionAll(both.withColumn("held", F.lit(True)))
+    return co_train(rows, rounds, sure)
 
 
 def with_quality(docs: DataFrame, labels: DataFrame, column: str = "quality_score") -> DataFrame:
