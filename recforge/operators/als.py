@@ -26,9 +26,12 @@ def fit(
     reg: float = 0.01,
     seed: int = 42,
     blocks: int | None = None,
+    alpha: float | None = None,
 ) -> ALSModel:
     """Fit ALS on ``user_id, item_id, rating``; every row counts, repeats included.
 
+    With ``alpha`` the ratings are strengths of interest, not stars: see :func:`fit_preferences`.
+
     ``blocks`` defaults to one for each ``BLOCK_RATINGS`` ratings, so the same data, seed and blocks
     give the same model on any cluster. Raises ``ValueError`` on empty input, which ALS would
     otherwise reject with a less helpful error.
@@ -50,7 +53,8 @@ def fit(
         numUserBlocks=n_blocks,
         numItemBlocks=n_blocks,
         coldStartStrategy="nan",
-        implicitPrefs=False,
+        implicitPrefs=alpha is not None,
+        alpha=alpha if alpha is not None else 1.0,
         nonnegative=False,
     )
     model = als.fit(ratings)
@@ -58,6 +62,20 @@ def fit(
     return model
 
 
+def fit_preferences(
+    ratings: DataFrame, rank: int = 10, iterations: int = 6, reg: float = 0.01, alpha: float = 1.0, seed: int = 42, blocks: int | None = None
+) -> ALSModel:
+    """Fit behaviour scores as strength of interest (Hu, Koren and Volinsky, 2008).
+
+    A pair's scores are added up; pairs whose sum r isn't positive are left out. The loss runs over all
+    combinations of the remaining users and items: (1 + alpha r) (p - x_u . y_i)^2, where p is 1 for a
+    remaining pair, and p and r are 0 for any other. One Gram matrix a half-step stands for the others,
+    so the cost is that of the remaining pairs. An account with very many rows has one a pair here.
+    """
+    pairs = ratings.groupBy("user_id", "item_id").agg(F.sum("rating").alias("rating")).where("rating > 0")
+    return fit(pairs, rank, iterations, reg, seed, blocks, alpha)
+
+
 def fit_factors(
     ratings: DataFrame,
     rank: int = 10,

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recforge.functions import parsing
+from recforge.sources.text import read_export_folder
 
 RATING_COLS = ["user_id", "item_id", "rating", "ts"]
 
@@ -77,6 +78,16 @@ def parse_messages(messages: DataFrame, on_error: str = "quarantine") -> Parsed:
     return Parsed(accepted, rejected)
 
 
+def import_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a folder of ``::`` exports under the strict format, with where it stands.
+
+    ``file, pos, line, accepted, user_id, item_id, rating, ts, reason``; the fields are null if the line
+    isn't accepted, and ``reason`` says why.
+    """
+    parsed = parsing.parse(read_export_folder(spark, path), "line", "strict")
+    return parsed.select("file", "pos", "line", F.col("reason").isNull().alias("accepted"), *RATING_COLS, "reason")
+
+
 def as_ratings(df: DataFrame, user: str, item: str, rating: str, ts: str | None = None) -> DataFrame:
     """Typed rating table from any frame: ``user_id INT, item_id INT, rating DOUBLE, ts BIGINT``.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recforge.operators import als, foldin, ingest, prepare, profile, scoring, store, topk
+from recforge.operators import als, foldin, ingest, prepare, profile, scoring, serving, store, topk
 from recforge.operators.positions import with_position
 from recforge.plans import programs
 from recforge.sources import paths, tables
@@ -327,6 +327,11 @@ def fit_invariants(spark: SparkSession, base: str) -> DataFrame:
     return als.fit_invariants(ratings, model.userFactors, model.itemFactors, RANK)
 
 
+def fit_implicit_preferences(spark: SparkSession, base: str) -> DataFrame:
+    """Factors of the behaviour scores of log and topic, taken as strength of interest."""
+    return als.model_factor_rows(als.fit_preferences(merge_history_with_batch(spark, base), RANK, 6, LAMBDA))
+
+
 def fold_in_users(spark: SparkSession, base: str) -> DataFrame:
     """User vectors refitted from all sources with the published item vectors fixed."""
     return foldin.fold_in(unified(spark, base), tables.item_vectors(spark, base), "user", RANK, LAMBDA)
@@ -395,6 +400,18 @@ def holdout_rmse_by_lambda(spark: SparkSession, base: str, lambdas: tuple[float,
     return programs.holdout_by_lambda(tables.rating_lines(spark, base), lambdas)
 
 
+def backtest_weekly_retrain(spark: SparkSession, base: str) -> DataFrame:
+    """Weekly refits against a model never refreshed, week by week over the export."""
+    return programs.backtest_retraining(tables.rating_lines(spark, base))
+
+
+def holdout_ranking_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall and NDCG of the published model's lists on held-out ratings, and of bestsellers."""
+    rows = train_test_split(spark, base).persist()
+    users, items = _published(spark, base)
+    return serving.ranking_quality(rows.where("is_train"), rows.where("not is_train"), users, items, TOP_N, RANK)
+
+
 def full_batch_training(spark: SparkSession, base: str) -> DataFrame:
     """Full-batch program: lenient ingest, fit, scores, MSE, exports, top 10 for one user."""
     out = paths.new_run_dir(spark, "full_batch_training")
@@ -458,6 +475,12 @@ def recommend_audience(spark: SparkSession, base: str) -> DataFrame:
     return members.join(recs, "user_id").select("list_name", "user_id", "rank", "item_id", "score")
 
 
+def serve_audience_lists(spark: SparkSession, base: str) -> DataFrame:
+    """10 unseen items for every listed user: from the model, by fold-in, or bestsellers."""
+    users, items = _published(spark, base)
+    return serving.serve_lists(tables.audience(spark, base), unified(spark, base), users, items, TOP_N, RANK, LAMBDA)
+
+
 def recommend_new_users_fold_in(spark: SparkSession, base: str) -> DataFrame:
     """Users seen on the topic but absent from the model: fold them in, then recommend."""
     users, items = _published(spark, base)

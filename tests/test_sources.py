@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
+import pytest
+
 from recforge.operators import ingest
+from recforge.plans import programs
 from recforge.sources import text
 
 
@@ -61,3 +65,31 @@ def test_kafka_rows_map_to_message_columns(spark):
     assert payload == {(0, 8): "19897200,13630762,5", (1, 9): None, (1, 10): " 7 , 8 , 9 , 10\n"}
     parsed = ingest.parse_messages(msgs)
     assert [(r["user_id"], r["item_id"], r["rating"]) for r in parsed.accepted.collect()] == [(19897200, 13630762, 5.0)]
+
+
+@pytest.mark.parametrize("split_bytes", [7, 64, 1 << 27])
+def test_positions_do_not_depend_on_splits(spark, tmp_path, split_bytes):
+    """Files of several sizes, line ends of all kinds, blank lines and a missing last line end."""
+    files = {"b.txt": "1::2::3::4\r\n\n5::6::7::8\rlast one\n" * 9, "a.txt": "1::2::3::4", "sub/c.txt": "\n\n1::1::1::1\n", "d.txt": ""}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        got = sorted((r.file.rsplit("/", 1)[1], r.pos, r.line, r.accepted) for r in ingest.import_folder(spark, str(tmp_path)).collect())
+        numbered = [r.line for r in text.read_export_text(spark, str(tmp_path)).orderBy("line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    own = {name: re.split("\r\n|\r|\n", t) for name, t in files.items()}
+    own = {name: x[:-1] if x[-1] == "" else x for name, x in own.items()}
+    assert got == sorted((n.split("/")[-1], k, x, x.count("::") == 3) for n, xs in own.items() for k, x in enumerate(xs, 1))
+    assert numbered == [x for name in sorted(own) for x in own[name]]
+
+
+def test_programs_take_a_path(spark, tmp_path):
+    lines = [f"{u}::{i}::{(u * i) % 5 + 1}::{u}" for u in range(12) for i in range(12)]
+    (tmp_path / "export.txt").write_text("\n".join(lines))
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string")
+    by_path, by_table = (programs.holdout_evaluation(x, rank=2).summary.first() for x in (str(tmp_path), table))
+    assert by_path[:6] == by_table[:6] and by_path["n_lines"] == 144
+    assert programs.full_batch_training(str(tmp_path), str(tmp_path / "out"), 3, rank=2).metrics.first()["n_scored"] == 144
