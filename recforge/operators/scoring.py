@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recforge.functions.vectors import dot
+from recforge.functions.vectors import dot, usable
 from recforge.operators.sizing import factor_row_bytes, maybe_broadcast
 
 
@@ -44,6 +44,35 @@ def score_pairs(rows: DataFrame, users: DataFrame, items: DataFrame, cold: str =
     return joined.select(*rows.columns, pred.alias("prediction"))
 
 
+def score_as_served(ratings: DataFrame, publications: DataFrame, users: DataFrame, items: DataFrame, rank: int = 10) -> DataFrame:
+    """Add ``version``, the model that was live at each rating's ``msg_time``, and its ``prediction``.
+
+    Live is the last of ``publications`` (``version, attempt, published_at``) at or before that time; of
+    several at one time, the highest version. ``users`` and ``items`` hold the vectors of all of them
+    (``attempt, id, features``). ``version`` is null before the first publication. ``prediction`` is null
+    if that model lacks the user or the item, or was removed; no other model steps in. Vectors that hold
+    nulls or are not of length ``rank`` count as absent.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    # One row for each published model. Times are the limits of buckets, which Spark finds by binary search.
+    known = publications.select(F.unix_micros("published_at").alias("at"), "version", "attempt").orderBy("at", "version", "attempt").collect()
+    live = {float(r["at"]): (r["version"], r["attempt"]) for r in known}
+    if not live:
+        return ratings.select("*", F.lit(None).cast("bigint").alias("version"), F.lit(None).cast("double").alias("prediction"))
+    periods = ratings.sparkSession.createDataFrame(
+        [(float(n), *v) for n, v in enumerate(live.values(), 1)], "_period double, version bigint, _attempt string"
+    )
+    limits = Bucketizer(splits=[float("-inf"), *live, float("inf")], inputCol="_at", outputCol="_period")
+    rows = limits.transform(ratings.withColumn("_at", F.unix_micros("msg_time").cast("double"))).join(F.broadcast(periods), "_period", "left")
+    for side, key, name in ((users, "user_id", "_uf"), (items, "item_id", "_if")):
+        vectors = side.where(usable(F.col("features"), rank)).select(
+            F.col("attempt").alias("_attempt"), F.col("id").alias(key), F.col("features").alias(name)
+        )
+        rows = rows.join(maybe_broadcast(vectors, factor_row_bytes(2 * rank) + 48), ["_attempt", key], "left")
+    return rows.select(*[rows[c] for c in ratings.columns], "version", dot(F.col("_uf"), F.col("_if"), rank).alias("prediction"))
+
+
 def _is_scored():
     c = F.col("prediction")
     return c.isNotNull() & ~F.isnan(c)

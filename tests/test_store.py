@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recforge.functions.formatting import parse_pair_line
-from recforge.operators import store
+from recforge.operators import scoring, store
 from recforge.operators.positions import with_position
 from recforge.plans import queries
 from recforge.sources import paths
@@ -133,3 +133,24 @@ def test_failed_second_publish_keeps_the_first_model(spark):
     store.publish(store.FactorModel(users.where("id = 2"), items, 2), root, 1)
     assert store.load_latest(spark, root)[1].users.count() == 1
     assert store.committed_versions(spark, root).count() == 1
+
+
+def test_ratings_are_scored_with_the_model_live_at_the_time(spark):
+    from datetime import datetime, timezone
+
+    root = paths.new_run_dir(spark, "test_served")
+    table = lambda rows: spark.createDataFrame(rows, "id int, features array<float>")
+    # At 200 s two versions are published at once, at 300 s one without user 1; version 4 is never committed.
+    models = {1: (100, {1: [1.0, 0.0], 2: [2.0, 0.0]}), 2: (200, {1: [9.0, 9.0]}), 3: (200, {1: [3.0, 1.0], 2: [4.0, None]}), 5: (300, {2: [5.0]})}
+    items = table([(7, [2.0, 1.0])])
+    for version, (at, users) in models.items():
+        store.publish(store.FactorModel(table(list(users.items())), items, 2), root, version, at)
+    table([(1, [8.0, 8.0])]).write.parquet(f"{store.version_path(root, 4)}/x/users")
+    rows = [(1, 7, 99), (1, 7, 100), (1, 7, 199), (1, 7, 200), (2, 7, 150), (2, 7, 250), (1, 7, 300), (2, 7, 301), (1, 8, 150), (3, 7, 150)]
+    ratings = spark.createDataFrame([(u, i, datetime.fromtimestamp(t, timezone.utc)) for u, i, t in rows], "user_id int, item_id int, msg_time timestamp")
+    vectors = [store.published_vectors(spark, root, side) for side in ("users", "items")]
+    scored = scoring.score_as_served(ratings, store.publications(spark, root), *vectors, rank=2)
+    got = {(r.user_id, r.item_id, int(r.msg_time.timestamp())): (r.version, r.prediction) for r in scored.collect()}
+    assert got == dict(zip(rows, [(None, None), (1, 2.0), (1, 2.0), (3, 7.0), (1, 4.0), (3, None), (5, None), (5, None), (1, None), (1, None)]))
+    none = scoring.score_as_served(ratings, store.publications(spark, f"{root}/none"), *vectors, rank=2)
+    assert none.where("version is null and prediction is null").count() == len(rows)
