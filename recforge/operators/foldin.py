@@ -60,10 +60,14 @@ def normal_equation_sums(
     return rows.groupBy(key).agg(*aggs)
 
 
-def solve_sums(sums: DataFrame, key: str, rank: int = 10, reg: float = 0.01) -> DataFrame:
-    """Solve each id's regularised normal equation: ``key, features ARRAY<DOUBLE>``."""
+def solve_sums(sums: DataFrame, key: str, rank: int = 10, reg: float = 0.01, also: tuple[str, ...] = ()) -> DataFrame:
+    """Solve each row's regularised normal equation: ``key, features ARRAY<DOUBLE>``.
+
+    The INT columns ``also`` are returned too, after ``key``.
+    """
     pairs = _pairs(rank)
-    cols = [key, "n"] + [f"a_{p}_{q}" for p, q in pairs] + [f"b_{p}" for p in range(rank)]
+    keys = [key, *also]
+    cols = [*keys, "n"] + [f"a_{p}_{q}" for p, q in pairs] + [f"b_{p}" for p in range(rank)]
     iu = np.triu_indices(rank)
 
     def run(batches):
@@ -71,13 +75,13 @@ def solve_sums(sums: DataFrame, key: str, rank: int = 10, reg: float = 0.01) ->
             m = rb.num_rows
             if m == 0:
                 continue
-            ids = rb.column(0)
-            n = rb.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
+            ids = rb.columns[:len(keys)]
+            n = rb.column(len(keys)).to_numpy(zero_copy_only=False).astype(np.float64)
             upper = np.column_stack(
-                [rb.column(2 + j).to_numpy(zero_copy_only=False) for j in range(len(pairs))]
+                [rb.column(len(keys) + 1 + j).to_numpy(zero_copy_only=False) for j in range(len(pairs))]
             ).astype(np.float64)
             rhs = np.column_stack(
-                [rb.column(2 + len(pairs) + p).to_numpy(zero_copy_only=False) for p in range(rank)]
+                [rb.column(len(keys) + 1 + len(pairs) + p).to_numpy(zero_copy_only=False) for p in range(rank)]
             ).astype(np.float64)
             a = np.zeros((m, rank, rank))
             a[:, iu[0], iu[1]] = upper
@@ -86,9 +90,9 @@ def solve_sums(sums: DataFrame, key: str, rank: int = 10, reg: float = 0.01) ->
             x = np.linalg.solve(a, rhs[:, :, None])[:, :, 0]
             offsets = pa.array(np.arange(0, (m + 1) * rank, rank, dtype=np.int32))
             feats = pa.ListArray.from_arrays(offsets, pa.array(x.reshape(-1), pa.float64()))
-            yield pa.RecordBatch.from_arrays([ids, feats], names=[key, "features"])
+            yield pa.RecordBatch.from_arrays([*ids, feats], names=[*keys, "features"])
 
-    schema = f"{key} int, features array<double>"
+    schema = ", ".join(f"{k} int" for k in keys) + ", features array<double>"
     return sums.select(*cols).mapInArrow(run, schema)
 
 

@@ -11,8 +11,9 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recforge.functions.vectors import usable
+from recforge.functions.vectors import dot, usable
 from recforge.operators import foldin, topk
+from recforge.operators.sizing import factor_row_bytes, maybe_broadcast
 from recforge.sources.paths import ensure_checkpoint_dir
 
 
@@ -49,6 +50,35 @@ def serve_lists(lists: DataFrame, ratings: DataFrame, users: DataFrame, items: D
     return members.join(found, "user_id").select("list_name", "user_id", "rank", "item_id", "score", "basis")
 
 
+def explain_lists(user_ids: DataFrame, ratings: DataFrame, items: DataFrame, n: int = 10, rank: int = 10, reg: float = 0.01) -> DataFrame:
+    """``n`` unseen items for each ``user_id``, each with the rated item that speaks for it most:
+    ``user_id, rank, item_id, score, reason_item_id, reason_share``.
+
+    Users are folded in from ``ratings``, so a score is a sum over their ratings: a rating r of an item with
+    vector y adds r (w . y) to the score of the item with vector z, where w solves the user's normal equation
+    for z. ``reason_share`` is what all ratings of the reason add; of equal ones the smallest id is named.
+    Users who have rated no item with a vector get no rows.
+    """
+    ensure_checkpoint_dir(ratings.sparkSession)
+    listed = user_ids.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    own = ratings.join(listed, "user_id", "left_semi").groupBy("user_id", "item_id").agg(F.sum("rating").alias("rating")).checkpoint()
+    items = items.where(usable(F.col("features"), rank)).select("id", F.col("features").cast("array<double>").alias("features"))
+    sums = foldin.normal_equation_sums(ratings.join(listed, "user_id", "left_semi"), items, "user_id", "item_id", rank).checkpoint()
+    vectors = foldin.solve_sums(sums, "user_id", rank, reg).withColumnRenamed("user_id", "id").checkpoint()
+    found = topk.recommend_unseen(vectors, items, own, n, rank).withColumnRenamed("rank", "place").checkpoint()
+    vector_of = maybe_broadcast(items.withColumnRenamed("id", "item_id"), factor_row_bytes(2 * rank))
+    wanted = found.join(vector_of, "item_id").join(sums.drop(*[f"b_{p}" for p in range(rank)]), "user_id")
+    wanted = wanted.withColumns({f"b_{p}": F.col("features")[p] for p in range(rank)})
+    weights = foldin.solve_sums(wanted, "user_id", rank, reg, also=("place",)).withColumnRenamed("features", "w")
+    rated = own.join(vector_of, "item_id")
+    share = F.struct((F.col("rating") * dot(F.col("w"), F.col("features"), rank)).alias("share"), (-F.col("item_id").cast("bigint")).alias("item"))
+    best = rated.join(weights, "user_id").groupBy("user_id", "place").agg(F.max(share).alias("best"))
+    return found.join(best, ["user_id", "place"]).select(
+        "user_id", F.col("place").alias("rank"), "item_id", "score",
+        (-F.col("best.item")).cast("int").alias("reason_item_id"), F.col("best.share").alias("reason_share"),
+    )
+
+
 def ranking_quality(train: DataFrame, test: DataFrame, users: DataFrame, items: DataFrame, n: int = 10, rank: int = 10,
                     liked_from: float = 4.0) -> DataFrame:
     """How many liked test items reach a user's top ``n``, for the factors and for bestsellers.

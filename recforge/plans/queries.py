@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recforge.operators import als, foldin, ingest, prepare, profile, scoring, serving, store, topk
+from recforge.operators import als, erasure, foldin, ingest, prepare, profile, scoring, serving, store, topk
 from recforge.operators.positions import with_position
 from recforge.plans import programs
 from recforge.sources import paths, tables
@@ -176,6 +176,14 @@ def ratings_from_events(spark: SparkSession, base: str) -> DataFrame:
     return prepare.ratings_from_events(tables.read_table(spark, base, "events"))
 
 
+def erase_users(spark: SparkSession, base: str, list_name: str = "winback") -> DataFrame:
+    """Write export, log, topic and user vectors anew without the users of one audience list; returns the
+    receipt of each."""
+    erased = tables.audience(spark, base).where(F.col("list_name") == list_name)
+    stored = {name: tables.read_table(spark, base, name) for name in erasure.NAMED_IN}
+    return erasure.erase(erased, stored, paths.new_run_dir(spark, "erase_users"))
+
+
 # ---------------------------------------------------------------- profiles
 
 
@@ -405,6 +413,13 @@ def backtest_weekly_retrain(spark: SparkSession, base: str) -> DataFrame:
     return programs.backtest_retraining(tables.rating_lines(spark, base))
 
 
+def release_refreshed_model(spark: SparkSession, base: str) -> DataFrame:
+    """Refresh the published model from the export; it goes live only if it predicts later ratings better."""
+    root = paths.new_run_dir(spark, "release_refreshed_model")
+    store.publish(store.FactorModel(*_published(spark, base), RANK), root, 1)
+    return programs.release_if_better(tables.rating_lines(spark, base), root, reg=LAMBDA)
+
+
 def holdout_ranking_quality(spark: SparkSession, base: str) -> DataFrame:
     """Precision, recall and NDCG of the published model's lists on held-out ratings, and of bestsellers."""
     rows = train_test_split(spark, base).persist()
@@ -481,6 +496,12 @@ def serve_audience_lists(spark: SparkSession, base: str) -> DataFrame:
     return serving.serve_lists(tables.audience(spark, base), unified(spark, base), users, items, TOP_N, RANK, LAMBDA)
 
 
+def explain_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """10 unseen items for every listed user with ratings, each with the rated item that speaks for it most."""
+    items = tables.item_vectors(spark, base)
+    return serving.explain_lists(tables.audience(spark, base), unified(spark, base), items, TOP_N, RANK, LAMBDA)
+
+
 def recommend_new_users_fold_in(spark: SparkSession, base: str) -> DataFrame:
     """Users seen on the topic but absent from the model: fold them in, then recommend."""
     users, items = _published(spark, base)

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from recforge.operators import als, foldin, serving
+from recforge.operators import als, foldin, serving, store
 from recforge.plans import programs
+from recforge.sources import paths
 
 RATED = "user_id int, item_id int, rating double"
 
@@ -115,3 +116,50 @@ def test_backtest_fits_on_earlier_rows_only(spark):
     # What comes later changes nothing.
     later = [(u, i, 6 - s if ts >= start + programs.WEEK else s, ts) for u, i, s, ts in rows]
     assert np.isclose(programs.backtest_retraining(lines(later), start, 1, rank=3).first().rmse_fresh, got[0].rmse_fresh)
+
+
+def test_explanations_add_up_and_name_the_largest_share(spark, shop):
+    ratings, _, items, rated, _, item_table = shop
+    listed = spark.createDataFrame([(1,), (1,), (25,), (50,), (777,), (None,)], "user_id int")
+    got = defaultdict(list)
+    for r in serving.explain_lists(listed, rated, item_table, 5, 4).orderBy("user_id", "rank").collect():
+        got[r.user_id].append(r)
+    assert set(got) == {1, 25}  # 50 has rated no item with a vector, 777 nothing
+    for user, rows in got.items():
+        own = [(i, r) for u, i, r in ratings if u == user and i in items]
+        y = np.array([items[i] for i, _ in own])
+        inverse = np.linalg.inv(y.T @ y + 0.01 * len(own) * np.eye(4))
+        x = inverse @ (y.T @ np.array([r for _, r in own]))
+        want = ranked({i: float(x @ v) for i, v in items.items()}, {i for u, i, _ in ratings if u == user}, 5)
+        assert [(r.rank, r.item_id) for r in rows] == [(n, i) for n, (i, _) in enumerate(want, 1)]
+        for r in rows:
+            shares = Counter()
+            for i, stars in own:
+                shares[i] += stars * float(np.array(items[r.item_id]) @ inverse @ np.array(items[i]))
+            assert np.isclose(sum(shares.values()), r.score)
+            reason, share = max(shares.items(), key=lambda s: s[1])
+            assert r.reason_item_id == reason and np.isclose(r.reason_share, share)
+
+
+def test_a_model_goes_live_only_if_it_predicts_better(spark):
+    rng = np.random.default_rng(8)
+    u, i = rng.uniform(0.5, 1.5, (12, 2)), rng.uniform(0.5, 1.5, (10, 2))
+    rows = [(a, b, max(1, min(5, round(float(u[a] @ i[b]))))) for a in range(12) for b in range(10)]
+    # The last fifth comes later, one rating of it by a user nobody knows.
+    lines = [f"{a + 1}::{b + 1}::{r}::{2000 if n % 5 == 0 else 1000}" for n, (a, b, r) in enumerate(rows)] + ["77::1::3::2000"]
+    table = spark.createDataFrame(list(enumerate(lines, 1)), "line_no bigint, line string")
+    factors = lambda x: spark.createDataFrame([(k + 1, [float(v) for v in row]) for k, row in enumerate(x)], "id int, features array<float>")
+    for start, wins in ((-3 * u, True), (u, None)):
+        root = paths.new_run_dir(spark, "test_release")
+        store.publish(store.FactorModel(factors(start), factors(i), 2), root, 4)
+        got = {r.model: r for r in programs.release_if_better(table, root, test_from=2000).collect()}
+        live, new = got["live"], got["candidate"]
+        assert (live.n_train, live.n_test, live.n_known, new.n_known) == (96, 25, 24, 24)
+        test = [(a, b, r) for n, (a, b, r) in enumerate(rows) if n % 5 == 0]
+        assert np.isclose(live.rmse, np.sqrt(np.mean([(r - start[a] @ i[b]) ** 2 for a, b, r in test])), rtol=1e-5)
+        assert new.goes_live == (new.rmse < live.rmse) != live.goes_live
+        assert wins is None or new.goes_live == wins
+        assert store.load_latest(spark, root)[0] == (5 if new.goes_live else 4)
+    # Without ratings for the test the live model stays.
+    none = programs.release_if_better(table, root, test_from=9999).collect()
+    assert [(r.model, r.n_test, r.rmse, r.goes_live) for r in none] == [("live", 0, None, True), ("candidate", 0, None, False)]
