@@ -22,10 +22,11 @@ RATING_COLS = ["user_id", "item_id", "rating", "ts"]
 
 
 class Parsed(NamedTuple):
-    """Accepted rows and rejected rows of one parse."""
+    """Accepted rows and rejected rows of one parse, and ``lines``, both together as parsed."""
 
     accepted: DataFrame
     rejected: DataFrame
+    lines: DataFrame
 
 
 def _parse(df: DataFrame, line_col: str, dialect: str, on_error: str) -> DataFrame:
@@ -46,7 +47,7 @@ def _parse(df: DataFrame, line_col: str, dialect: str, on_error: str) -> DataFra
 def _split(parsed: DataFrame, line_col: str, keep: list[str]) -> Parsed:
     accepted = parsed.where(F.col("reason").isNull()).select(*keep, *RATING_COLS)
     rejected = parsed.where(F.col("reason").isNotNull()).select(*keep, line_col, "reason")
-    return Parsed(accepted, rejected)
+    return Parsed(accepted, rejected, parsed)
 
 
 def parse_export_strict(lines: DataFrame, on_error: str = "quarantine") -> Parsed:
@@ -75,7 +76,7 @@ def parse_messages(messages: DataFrame, on_error: str = "quarantine") -> Parsed:
         "topic_partition", "msg_offset", *RATING_COLS, "msg_time"
     )
     rejected = parsed.where(F.col("reason").isNotNull()).select("topic_partition", "msg_offset", "msg_value", "reason")
-    return Parsed(accepted, rejected)
+    return Parsed(accepted, rejected, parsed)
 
 
 def import_folder(spark: SparkSession, path: str) -> DataFrame:

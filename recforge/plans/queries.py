@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from recforge.operators import als, erasure, foldin, ingest, prepare, profile, scoring, serving, store, topk
 from recforge.operators.positions import with_position
+from recforge.operators.sizing import spread
 from recforge.plans import programs
 from recforge.sources import paths, tables
 from recforge.sources.topic import message_payload as payload_of
@@ -444,25 +445,25 @@ def recommend_parts_for_customers(spark: SparkSession, base: str) -> DataFrame:
 def recommend_one_user(spark: SparkSession, base: str, user: int = TEST_ACCOUNT) -> DataFrame:
     """Top 10 items for one user from the published factors (no rows if unknown)."""
     users, items = _published(spark, base)
-    return topk.recommend_items(users.where(F.col("id") == user), items, TOP_N, RANK)
+    return topk.recommend_items(users.where(F.col("id") == user), spread(items), TOP_N, RANK)
 
 
 def recommend_all_users(spark: SparkSession, base: str) -> DataFrame:
     """Top 10 items for every user of the published factors."""
     users, items = _published(spark, base)
-    return topk.recommend_items(users, items, TOP_N, RANK)
+    return topk.recommend_items(spread(users), items, TOP_N, RANK)
 
 
 def approx_recommend_all_users(spark: SparkSession, base: str) -> DataFrame:
     """Approximate top 10 items for every user: norm-ordered single-precision scan."""
     users, items = _published(spark, base)
-    return topk.recommend_items(users, items, TOP_N, RANK, approx_extra=TOP_N)
+    return topk.recommend_items(spread(users), items, TOP_N, RANK, approx_extra=TOP_N)
 
 
 def recommend_all_items(spark: SparkSession, base: str) -> DataFrame:
     """Top 10 users for every item of the published factors."""
     users, items = _published(spark, base)
-    return topk.recommend_users(items, users, TOP_N, RANK)
+    return topk.recommend_users(spread(items), users, TOP_N, RANK)
 
 
 def recommend_unseen_items(spark: SparkSession, base: str) -> DataFrame:
@@ -486,7 +487,7 @@ def recommend_audience(spark: SparkSession, base: str) -> DataFrame:
     users, items = _published(spark, base)
     members = tables.audience(spark, base).where(F.col("user_id").isNotNull()).select("list_name", "user_id").distinct()
     listed = users.join(members.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
-    recs = topk.recommend_items(listed, items, TOP_N, RANK)
+    recs = topk.recommend_items(listed, spread(items), TOP_N, RANK)
     return members.join(recs, "user_id").select("list_name", "user_id", "rank", "item_id", "score")
 
 
