@@ -9,7 +9,7 @@ row.
 * Few queries (one user, a user list): the queries are broadcast, candidates stream, each task
   emits its local top-N per query and a window keeps the global top-N (N x tasks rows per query).
 * Many queries (all users): the candidates are broadcast and queries stream; each query's
-  result is complete within its task.
+  result is complete within its task. Most candidates are ruled out in groups (:mod:`recforge.operators.leaves`).
 
 The broadcast side is size-checked. Beyond the budget nothing is broadcast: both sides are dealt to
 blocks, the executors meet every pair of blocks, and a window merges each query's results. Order is by score descending,
@@ -22,12 +22,14 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recforge.functions.vectors import usable
-from recforge.operators.sizing import BROADCAST_BUDGET
+from recforge.operators.leaves import Candidates
+from recforge.operators.sizing import BROADCAST_BUDGET, SPREAD
 
 # Task code of this module is shipped by value, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,6 +39,9 @@ CANDIDATE_BLOCK = 8192
 # Up to this many queries are broadcast and merged across tasks; each task then emits at most
 # FEW_QUERIES x N rows.
 FEW_QUERIES = 4096
+# Of more queries, a task gets between these numbers where the cores allow it.
+LEAST_IN_TASK = 1000
+MOST_IN_TASK = 200_000
 
 _OUT_SCHEMA = "qid int, rank int, cid int, score double"
 _PARTIAL_SCHEMA = "qid int, cid int, score double"
@@ -55,54 +60,26 @@ def select_top(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray,
         sel_i = np.take_along_axis(ids2, part, 1)
         thresh = sel_s.min(axis=1)
         ties = np.nonzero((scores >= thresh[:, None]).sum(axis=1) > kk)[0]
-        for r in ties:
-            cand = np.nonzero(scores[r] >= thresh[r])[0]
-            order = np.lexsort((ids2[r, cand], -scores[r, cand]))[:kk]
-            sel_s[r] = scores[r, cand[order]]
-            sel_i[r] = ids2[r, cand[order]]
+        if len(ties):
+            r, c = np.nonzero(scores[ties] >= thresh[ties, None])
+            order = np.lexsort((ids2[ties[r], c], -scores[ties[r], c], r))
+            r, c = r[order], c[order]
+            best = np.arange(len(r)) - np.searchsorted(r, r) < kk
+            r, c = ties[r[best]], c[best]
+            sel_s[ties], sel_i[ties] = scores[r, c].reshape(-1, kk), ids2[r, c].reshape(-1, kk)
     else:
         sel_s, sel_i = scores.copy(), np.array(ids2, copy=True)
     order = np.lexsort((sel_i, -sel_s), axis=1)
     return np.take_along_axis(sel_i, order, 1), np.take_along_axis(sel_s, order, 1)
 
 
-def _block_top(qmat, cids, cmat, k, approx_extra, by_norm=None):
-    """Running top-k of ``qmat`` against all of ``cmat`` in candidate blocks.
-
-    With ``by_norm`` (candidate order by descending vector norm, and those norms) blocks are
-    visited in that order and the scan stops once no remaining candidate can beat any query's
-    current k-th score: ``q . c <= |q| |c|`` bounds every later candidate.
-    """
-    best_i = best_s = None
-    fetch = k + approx_extra
-    low = approx_extra > 0
-    q_lo = qmat.astype(np.float32) if low else qmat
-    order, norms = by_norm if by_norm is not None else (None, None)
-    qnorm = np.linalg.norm(qmat.astype(np.float64), axis=1) if by_norm is not None else None
-    n = len(cids)
-    for start in range(0, n, CANDIDATE_BLOCK):
-        idx = slice(start, start + CANDIDATE_BLOCK) if order is None else order[start : start + CANDIDATE_BLOCK]
-        c_blk = cmat[idx]
-        c_lo = c_blk.astype(np.float32) if low else c_blk.astype(np.float64)
-        s = q_lo @ c_lo.T
-        bi, bs = select_top(s.astype(np.float64), cids[idx], fetch)
-        if best_i is None:
-            best_i, best_s = bi, bs
-        else:
-            best_i, best_s = select_top(np.concatenate([best_s, bs], 1), np.concatenate([best_i, bi], 1), fetch)
-        nxt = start + CANDIDATE_BLOCK
-        if by_norm is not None and nxt < n and best_s.shape[1] >= fetch:
-            # Relative slack covers single-precision scoring of the shortlist.
-            bound = qnorm * norms[order[nxt]] * (1.0 + 1e-5) + 1e-9
-            if np.all(best_s[:, fetch - 1] > bound):
-                break
-    if best_i is None:
-        return np.empty((len(qmat), 0), dtype=np.int32), np.empty((len(qmat), 0))
-    if low:
-        # Re-score the shortlisted candidates exactly in double and keep the best k.
-        pos = np.searchsorted(cids, best_i)
-        exact = np.einsum("qr,qkr->qk", qmat.astype(np.float64), cmat[pos].astype(np.float64))
-        best_i, best_s = select_top(exact, best_i, k)
+def _block_top(qmat, cids, cmat, k):
+    """Running top-k of ``qmat`` against all of ``cmat`` in candidate blocks."""
+    best_i, best_s = np.empty((len(qmat), 0), dtype=np.int32), np.empty((len(qmat), 0))
+    for start in range(0, len(cids), CANDIDATE_BLOCK):
+        block = slice(start, start + CANDIDATE_BLOCK)
+        bi, bs = select_top(qmat @ cmat[block].T, cids[block], k)
+        best_i, best_s = select_top(np.concatenate([best_s, bs], 1), np.concatenate([best_i, bi], 1), k)
     return best_i, best_s
 
 
@@ -125,35 +102,30 @@ def _collect_side(df: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
     return ids[order], mat[order]
 
 
+def _best(candidates: Candidates, features: pa.Array, seen: pa.Array | None, k: int, rank: int):
+    """Row number, candidate id and score of the ``k`` best for each row of ``features``."""
+    if seen is not None:
+        times = pc.list_value_length(seen).to_numpy(zero_copy_only=False)
+        seen = np.repeat(np.arange(len(times)), times), seen.flatten().to_numpy(zero_copy_only=False)
+    return candidates.best(_matrix(features, rank), k, seen)
+
+
 def _stream_queries(queries: DataFrame, bc, k: int, rank: int, approx_extra: int) -> DataFrame:
     def run(batches):
-        cids, cmat = bc.value
-        by_norm = None
-        if approx_extra > 0:
-            norms = np.linalg.norm(cmat.astype(np.float64), axis=1)
-            by_norm = (np.argsort(-norms, kind="stable"), norms)
+        candidates = None
         for rb in batches:
-            qids = rb.column(0).to_numpy(zero_copy_only=False).astype(np.int32)
-            if len(qids) == 0:
+            if rb.num_rows == 0:
                 continue
-            qmat = _matrix(rb.column(1), rank)
-            for start in range(0, len(qids), QUERY_BLOCK):
-                qb = qids[start : start + QUERY_BLOCK]
-                bi, bs = _block_top(qmat[start : start + QUERY_BLOCK], cids, cmat, k, approx_extra, by_norm)
-                kk = bi.shape[1]
-                if kk == 0:
-                    continue
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(qb, kk), pa.int32()),
-                        pa.array(np.tile(np.arange(1, kk + 1, dtype=np.int32), len(qb)), pa.int32()),
-                        pa.array(bi.reshape(-1).astype(np.int32), pa.int32()),
-                        pa.array(bs.reshape(-1), pa.float64()),
-                    ],
-                    names=["qid", "rank", "cid", "score"],
-                )
-
-    return queries.select("qid", "features").mapInArrow(run, _OUT_SCHEMA)
+            candidates = candidates or Candidates(*bc.value, approx_extra)
+            y, cids, scores = _best(candidates, rb.column(1), rb.column(2) if rb.num_columns == 3 else None, k, rank)
+            qids = rb.column(0).to_numpy(zero_copy_only=False)[y]
+            ranks = np.arange(1, len(y) + 1) - np.searchsorted(y, y)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(qids, pa.int32()), pa.array(ranks, pa.int32()), pa.array(cids, pa.int32()), pa.array(scores, pa.float64())],
+                names=["qid", "rank", "cid", "score"],
+            )
+
+    return queries.mapInArrow(run, _OUT_SCHEMA)
 
 
 def _stream_candidates(candidates: DataFrame, bc, k: int, rank: int) -> DataFrame:
@@ -168,7 +140,7 @@ def _stream_candidates(candidates: DataFrame, bc, k: int, rank: int) -> DataFram
             cids, cmat = cids[order], _matrix(rb.column(1), rank)[order]
             parts_i, parts_s = [], []
             for start in range(0, len(qids), QUERY_BLOCK):
-                bi, bs = _block_top(qmat[start : start + QUERY_BLOCK], cids, cmat, k, 0)
+                bi, bs = _block_top(qmat[start : start + QUERY_BLOCK], cids, cmat, k)
                 parts_i.append(bi)
                 parts_s.append(bs)
             bi, bs = np.concatenate(parts_i, 0), np.concatenate(parts_s, 0)
@@ -212,72 +184,70 @@ def top_k(
 
     ``queries`` and ``candidates`` are factor tables ``id, features``; vectors that are not of
     length ``rank`` or hold nulls are skipped. Returns ``qid, rank, cid, score`` with ``rank``
-    counting from 1. With ``approx_extra > 0`` candidates are visited by descending norm and
-    shortlisted in single precision (``k + approx_extra`` per query), the scan stops early once
-    the norm bound rules out the rest, and the shortlist is re-scored exactly in double.
+    counting from 1. With ``approx_extra > 0`` candidates are shortlisted in single precision
+    (``k + approx_extra`` per query) and the shortlist is re-scored exactly in double.
     """
     spark = queries.sparkSession
-    sc = spark.sparkContext
     q = queries.where(usable(F.col("features"), rank)).select(F.col("id").alias("qid"), "features")
     c = candidates.where(usable(F.col("features"), rank)).select(F.col("id").alias("cid"), "features")
-    row_bytes = 8 * rank + 64
     n_q, n_c = q.count(), c.count()
     if n_q == 0 or n_c == 0:
         return spark.createDataFrame([], _OUT_SCHEMA)
     if n_q <= min(n_c, FEW_QUERIES) and approx_extra == 0:
-        bc = sc.broadcast(_collect_side(q.withColumnRenamed("qid", "id"), rank))
+        bc = spark.sparkContext.broadcast(_collect_side(q.withColumnRenamed("qid", "id"), rank))
         return _rerank(_stream_candidates(c, bc, k, rank), k)
+    return _many_queries(q, c, n_q, n_c, k, rank, budget, approx_extra)
+
+
+def _many_queries(q: DataFrame, c: DataFrame, n_q: int, n_c: int, k: int, rank: int, budget: int, approx_extra: int = 0) -> DataFrame:
+    """Top-``k`` of the rows ``qid, features[, seen]``; candidates in a row's ``seen`` are left out."""
+    sc, row_bytes = q.sparkSession.sparkContext, 8 * rank + 64
+    cores = min(SPREAD, sc.defaultParallelism)
+    tasks = max(1, min(cores, -(-n_q // LEAST_IN_TASK)), -(-n_q // MOST_IN_TASK))
     if n_c * row_bytes > budget:
-        block = max(1, budget // row_bytes)
-        return _meet_blocks(q.withColumn("seen", F.array().cast("array<int>")), c, k, rank, -(-n_q // block), -(-n_c // block))
+        c_blocks = -(-n_c * row_bytes // budget)
+        return _meet_blocks(q, c, k, rank, max(1, -(-tasks // c_blocks), -(-n_q // MOST_IN_TASK)), c_blocks, approx_extra)
     bc = sc.broadcast(_collect_side(c.withColumnRenamed("cid", "id"), rank))
-    return _stream_queries(q, bc, k, rank, approx_extra)
+    return _stream_queries(q.repartition(tasks), bc, k, rank, approx_extra)
 
 
-def _meet_blocks(q: DataFrame, c: DataFrame, k: int, rank: int, q_blocks: int, c_blocks: int) -> DataFrame:
-    """Top-``k`` with both sides in blocks by hash; candidates in a query's ``seen`` are left out."""
+def _meet_blocks(q: DataFrame, c: DataFrame, k: int, rank: int, q_blocks: int, c_blocks: int, approx_extra: int) -> DataFrame:
+    """Top-``k`` with both sides in blocks by hash."""
 
     def every(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
 
+    columns = q.columns
     left = q.withColumn("i", F.pmod(F.xxhash64("qid"), F.lit(q_blocks))).withColumn("j", every(c_blocks))
     right = c.withColumn("j", F.pmod(F.xxhash64("cid"), F.lit(c_blocks))).withColumn("i", every(q_blocks))
 
     def meet(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        candidates = candidates.sort_by("cid")
-        cids = candidates["cid"].to_numpy().astype(np.int32)
-        out = []
-        if len(cids) and queries.num_rows:
-            cmat = _matrix(candidates["features"].combine_chunks(), rank)
-            qids, qmat = queries["qid"].to_numpy(), _matrix(queries["features"].combine_chunks(), rank)
-            seen = [np.intersect1d(s.values.to_numpy(zero_copy_only=False), cids) for s in queries["seen"]]
-            order = np.argsort([len(s) for s in seen], kind="stable")  # queries with long lists share blocks
-            for start in range(0, len(order), 64):
-                rows = order[start : start + 64]
-                ids, scores = _block_top(qmat[rows], cids, cmat, k + len(seen[rows[-1]]), 0)
-                for row, own, score in zip(rows, ids, scores):
-                    new = np.flatnonzero(~np.isin(own, seen[row]))[:k]
-                    out.append((np.full(len(new), qids[row]), own[new], score[new]))
-        columns = [np.concatenate(x) for x in zip(*out)] if out else [[], [], []]
-        return pa.table([pa.array(x, t) for x, t in zip(columns, (pa.int32(), pa.int32(), pa.float64()))], names=["qid", "cid", "score"])
+        found = [], [], []
+        if candidates.num_rows and queries.num_rows:
+            mat = _matrix(candidates["features"].combine_chunks(), rank)
+            block = Candidates(candidates["cid"].to_numpy().astype(np.int32), mat, approx_extra)
+            seen = queries["seen"].combine_chunks() if "seen" in columns else None
+            y, cids, scores = _best(block, queries["features"].combine_chunks(), seen, k, rank)
+            found = queries["qid"].to_numpy()[y], cids, scores
+        return pa.table([pa.array(x, t) for x, t in zip(found, (pa.int32(), pa.int32(), pa.float64()))], names=["qid", "cid", "score"])
 
     met = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(meet, _PARTIAL_SCHEMA)
     return _rerank(met, k)
 
 
 def recommend_unseen(users: DataFrame, items: DataFrame, rated: DataFrame, k: int = 10, rank: int = 10,
-                     per_block: int = 20_000) -> DataFrame:
+                     budget: int = BROADCAST_BUDGET) -> DataFrame:
     """Top-``k`` items per user without those in ``rated`` (``user_id, item_id``):
     ``user_id, rank, item_id, score``. A user's distinct rated items must fit into a task."""
     seen = rated.select("user_id", "item_id").distinct().groupBy("user_id").agg(F.collect_list("item_id").alias("seen"))
     q = users.where(usable(F.col("features"), rank)).select(F.col("id").alias("user_id"), "features")
+    c = items.where(usable(F.col("features"), rank)).select(F.col("id").alias("cid"), "features")
+    n_q, n_c = q.count(), c.count()
     q = q.join(seen, "user_id", "left").select(
         F.col("user_id").alias("qid"), "features", F.coalesce("seen", F.array().cast("array<int>")).alias("seen")
     )
-    c = items.where(usable(F.col("features"), rank)).select(F.col("id").alias("cid"), "features")
-    parts = int(users.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    q_blocks, c_blocks = max(parts, -(-users.count() // per_block)), max(1, -(-items.count() // 1_000_000))
-    out = _meet_blocks(q, c, k, rank, q_blocks, c_blocks)
+    # The lists of a user with several vectors are merged.
+    out = _rerank(_many_queries(q, c, n_q, n_c, k, rank, budget), k)
     return out.select(F.col("qid").alias("user_id"), "rank", F.col("cid").alias("item_id"), "score")
 
 
