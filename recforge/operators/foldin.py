@@ -20,20 +20,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recforge.functions.vectors import usable
-from recforge.operators.sizing import BROADCAST_BUDGET, fits, maybe_broadcast
+from recforge.operators.sizing import JOIN_BUDGET, fits, maybe_broadcast
 from recforge.sources.paths import ensure_checkpoint_dir
 
 # Task code of this module is shipped by value, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# An id with more rows than this has its rows summed where they lie.
+BUSY = 100_000
+
+
+def busy_ids(ratings: DataFrame, key: str) -> list[int]:
+    """The ids with more than ``BUSY`` rows in ``ratings``, so at most one for each ``BUSY`` rows."""
+    return [r[0] for r in ratings.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > BUSY).select(key).collect()]
+
+
 def _pairs(rank: int) -> list[tuple[int, int]]:
     return [(p, q) for p in range(rank) for q in range(p, rank)]
 
 
 def normal_equation_sums(
     ratings: DataFrame, fixed: DataFrame, key: str, fixed_key: str, rank: int = 10, broadcast: bool | None = None,
-    keep_unknown: bool = False,
+    keep_unknown: bool = False, busy: list[int] | None = None,
 ) -> DataFrame:
     """Per ``key``: n, the upper triangle of sum y y^T (``a_p_q``) and sum r y (``b_p``).
 
@@ -41,6 +50,9 @@ def normal_equation_sums(
     nulls are ignored, and rows whose fixed id has no usable vector are skipped. The fixed side
     is broadcast when ``broadcast`` says so, or, when it is None, when its counted size fits.
     ``keep_unknown`` keeps a key without usable rows, with n = 0 and sums of zero.
+
+    A row of sums is several times as wide as a rating with its vector. Given the :func:`busy_ids`, only
+    those are summed before the shuffle; of all others the ratings are shuffled.
     """
     f = fixed.where(usable(F.col("features"), rank)).select(
         F.col("id").alias(fixed_key), *[F.col("features")[j].cast("double").alias(f"y{j}") for j in range(rank)]
@@ -57,7 +69,11 @@ def normal_equation_sums(
     aggs = [F.count("y0").alias("n")]
     aggs += [total(F.col(f"y{p}") * F.col(f"y{q}")).alias(f"a_{p}_{q}") for p, q in _pairs(rank)]
     aggs += [total(F.col("rating") * F.col(f"y{p}")).alias(f"b_{p}") for p in range(rank)]
-    return rows.groupBy(key).agg(*aggs)
+    if busy is None:
+        return rows.groupBy(key).agg(*aggs)
+    is_busy = F.coalesce(F.col(key).isin(busy), F.lit(False)) if busy else F.lit(False)
+    sums = rows.where(~is_busy).repartition(key).groupBy(key).agg(*aggs)
+    return sums.unionByName(rows.where(is_busy).groupBy(key).agg(*aggs)) if busy else sums
 
 
 def solve_sums(sums: DataFrame, key: str, rank: int = 10, reg: float = 0.01, also: tuple[str, ...] = ()) -> DataFrame:
@@ -103,14 +119,15 @@ def fold_in(
     rank: int = 10,
     reg: float = 0.01,
     broadcast: bool | None = None,
+    busy: list[int] | None = None,
 ) -> DataFrame:
     """Refit ``side`` ('user' or 'item') vectors from ``ratings`` against fixed other-side vectors.
 
     Returns ``user_id, features`` or ``item_id, features`` (doubles) for every id with at least
-    one usable row.
+    one usable row. ``busy`` is that of :func:`normal_equation_sums`.
     """
     key, fixed_key = ("user_id", "item_id") if side == "user" else ("item_id", "user_id")
-    sums = normal_equation_sums(ratings, fixed, key, fixed_key, rank, broadcast)
+    sums = normal_equation_sums(ratings, fixed, key, fixed_key, rank, broadcast, busy=busy)
     return solve_sums(sums, key, rank, reg)
 
 
@@ -135,13 +152,14 @@ def warm_start(
     rated = ratings.agg(F.approx_count_distinct("user_id", 0.02), F.approx_count_distinct("item_id", 0.02)).first()
     n_users = u.count() + int(rated[0] * 1.1)
     n_items = i.count() + int(rated[1] * 1.1)
-    budget = BROADCAST_BUDGET
+    budget = JOIN_BUDGET
     bc_users, bc_items = n_users * row <= budget, n_items * row <= budget
+    busy_users, busy_items = busy_ids(ratings, "user_id"), busy_ids(ratings, "item_id")
     for _ in range(iterations):
-        new_i = fold_in(ratings, u, "item", rank, reg, bc_users).withColumnRenamed("item_id", "id")
+        new_i = fold_in(ratings, u, "item", rank, reg, bc_users, busy_items).withColumnRenamed("item_id", "id")
         new_i = new_i.checkpoint()  # read twice below
         i = new_i.unionByName(i.join(new_i.select("id"), "id", "left_anti")).checkpoint()
-        new_u = fold_in(ratings, i, "user", rank, reg, bc_items).withColumnRenamed("user_id", "id")
+        new_u = fold_in(ratings, i, "user", rank, reg, bc_items, busy_users).withColumnRenamed("user_id", "id")
         new_u = new_u.checkpoint()
         u = new_u.unionByName(u.join(new_u.select("id"), "id", "left_anti")).checkpoint()
     ratings.unpersist()
@@ -177,8 +195,9 @@ def alternating_fit(
     bc_users = fits(u, row)
     bc_items = fits(ratings.select("item_id").distinct(), row)
     i = None
+    busy_users, busy_items = busy_ids(ratings, "user_id"), busy_ids(ratings, "item_id")
     for _ in range(iterations):
-        i = fold_in(ratings, u, "item", rank, reg, bc_users).withColumnRenamed("item_id", "id").checkpoint()
-        u = fold_in(ratings, i, "user", rank, reg, bc_items).withColumnRenamed("user_id", "id").checkpoint()
+        i = fold_in(ratings, u, "item", rank, reg, bc_users, busy_items).withColumnRenamed("item_id", "id").checkpoint()
+        u = fold_in(ratings, i, "user", rank, reg, bc_items, busy_users).withColumnRenamed("user_id", "id").checkpoint()
     ratings.unpersist()
     return u, i

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Default budget for a broadcast side, in bytes.
+# Default budget for a broadcast matrix, in bytes.
 BROADCAST_BUDGET = 256 * 1024 * 1024
+# The same for joins: while Spark builds a table of rows for one, the driver holds them several times, and it
+# keeps those of earlier steps until its memory is cleaned.
+JOIN_BUDGET = 32 * 1024 * 1024
 # Most partitions that a small scan is spread over.
 SPREAD = 64
 
@@ -20,12 +23,12 @@ def factor_row_bytes(rank: int) -> int:
     return 8 + 16 + 4 * rank + 32
 
 
-def fits(df: DataFrame, row_bytes: int, budget: int = BROADCAST_BUDGET) -> bool:
+def fits(df: DataFrame, row_bytes: int, budget: int = JOIN_BUDGET) -> bool:
     """Count ``df`` and tell whether it fits the broadcast budget."""
     return df.count() * row_bytes <= budget
 
 
-def maybe_broadcast(df: DataFrame, row_bytes: int, budget: int = BROADCAST_BUDGET) -> DataFrame:
+def maybe_broadcast(df: DataFrame, row_bytes: int, budget: int = JOIN_BUDGET) -> DataFrame:
     """``broadcast(df)`` when it fits the budget, else ``df`` unchanged (shuffle join)."""
     return F.broadcast(df) if fits(df, row_bytes, budget) else df
 

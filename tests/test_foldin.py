@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from recforge.operators import foldin
+from recforge.operators.sizing import factor_row_bytes, fits
 
 
 def _solve(rows, fixed, reg, stored_as_float=True):
@@ -81,3 +82,23 @@ def test_warm_start_refit_keeps_every_published_id(spark, data_dir):
     solvable = {r[0] for r in rated.join(usable_items, "item_id", "left_semi").select("user_id").distinct().collect()}
     assert solvable <= {i for s, i in got if s == "user"}
     assert all(len(v) == 10 and np.all(np.isfinite(v)) for v in got.values())
+
+
+def test_busy_ids_summed_apart_give_the_same_sums(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    rows = [(int(u), int(i), float(r)) for u, i, r in zip(rng.integers(0, 9, 400) ** 2 // 9, rng.integers(0, 12, 400), rng.integers(1, 6, 400))]
+    ratings = spark.createDataFrame([*rows, (None, 3, 2.0)], "user_id int, item_id int, rating double")
+    items = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(10)], "id int, features array<float>")
+    monkeypatch.setattr(foldin, "BUSY", 80)
+    busy = foldin.busy_ids(ratings, "user_id")
+    users = [u for u, *_ in rows]
+    assert sorted(busy) == [u for u in range(8) if users.count(u) > 80] != []
+    plain, *others = (
+        sorted(map(tuple, foldin.normal_equation_sums(ratings, items, "user_id", "item_id", 2, busy=b).collect()), key=str) for b in (None, busy, [])
+    )
+    assert others == [plain, plain]
+
+
+def test_a_join_broadcasts_small_tables_only(spark):
+    vectors = spark.range(400_000)
+    assert not fits(vectors, factor_row_bytes(10)) and fits(vectors.limit(100_000), factor_row_bytes(10))
