@@ -61,9 +61,11 @@ def explain_lists(user_ids: DataFrame, ratings: DataFrame, items: DataFrame, n:
     """
     ensure_checkpoint_dir(ratings.sparkSession)
     listed = user_ids.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    own = ratings.join(listed, "user_id", "left_semi").groupBy("user_id", "item_id").agg(F.sum("rating").alias("rating")).checkpoint()
+    # Used twice; the ratings of all other users are read only for this.
+    rows = ratings.join(listed, "user_id", "left_semi").select("user_id", "item_id", "rating").checkpoint()
+    own = rows.groupBy("user_id", "item_id").agg(F.sum("rating").alias("rating")).checkpoint()
     items = items.where(usable(F.col("features"), rank)).select("id", F.col("features").cast("array<double>").alias("features"))
-    sums = foldin.normal_equation_sums(ratings.join(listed, "user_id", "left_semi"), items, "user_id", "item_id", rank).checkpoint()
+    sums = foldin.normal_equation_sums(rows, items, "user_id", "item_id", rank).checkpoint()
     vectors = foldin.solve_sums(sums, "user_id", rank, reg).withColumnRenamed("user_id", "id").checkpoint()
     found = topk.recommend_unseen(vectors, items, own, n, rank).withColumnRenamed("rank", "place").checkpoint()
     vector_of = maybe_broadcast(items.withColumnRenamed("id", "item_id"), factor_row_bytes(2 * rank))
@@ -72,7 +74,9 @@ def explain_lists(user_ids: DataFrame, ratings: DataFrame, items: DataFrame, n:
     weights = foldin.solve_sums(wanted, "user_id", rank, reg, also=("place",)).withColumnRenamed("features", "w")
     rated = own.join(vector_of, "item_id")
     share = F.struct((F.col("rating") * dot(F.col("w"), F.col("features"), rank)).alias("share"), (-F.col("item_id").cast("bigint")).alias("item"))
-    best = rated.join(weights, "user_id").groupBy("user_id", "place").agg(F.max(share).alias("best"))
+    # Only the shares are sorted, without the vectors they come from.
+    shares = rated.join(weights, "user_id").select("user_id", "place", share.alias("share"))
+    best = shares.groupBy("user_id", "place").agg(F.max("share").alias("best"))
     return found.join(best, ["user_id", "place"]).select(
         "user_id", F.col("place").alias("rank"), "item_id", "score",
         (-F.col("best.item")).cast("int").alias("reason_item_id"), F.col("best.share").alias("reason_share"),

@@ -141,6 +141,21 @@ def test_explanations_add_up_and_name_the_largest_share(spark, shop):
             assert r.reason_item_id == reason and np.isclose(r.reason_share, share)
 
 
+def test_explanations_read_the_ratings_once(spark, shop):
+    ratings, _, _, rated, _, item_table = shop
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(rating):
+        read.add(1)
+        return rating
+
+    listed = spark.createDataFrame([(u,) for u in range(30)], "user_id int")
+    rows = rated.select("user_id", "item_id", counted("rating").alias("rating"))
+    assert serving.explain_lists(listed, rows, item_table, 5, 4).count() > 0
+    assert 0 < read.value <= len(ratings)
+
+
 def test_a_model_goes_live_only_if_it_predicts_better(spark):
     rng = np.random.default_rng(8)
     u, i = rng.uniform(0.5, 1.5, (12, 2)), rng.uniform(0.5, 1.5, (10, 2))
