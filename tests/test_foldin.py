@@ -64,6 +64,32 @@ def test_warm_start_one_iteration(spark):
         assert np.allclose(got_u[k], v, rtol=1e-6, atol=1e-6)
 
 
+def test_refit_in_blocks_sends_each_vector_once_to_a_block(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    users = {u: [float(x) for x in rng.normal(size=3)] for u in range(-5, 30)}
+    items = {i: [float(x) for x in rng.normal(size=3)] for i in range(20)}
+    ratings = [(int(u), int(i), float(r)) for u, i, r in zip(rng.integers(-5, 40, 600), rng.integers(0, 25, 600), rng.integers(1, 6, 600))]
+    ratings += [(7, int(i), 2.0) for i in rng.integers(0, 25, 500)]  # one account with very many ratings
+    ratings += [(50, 60, 3.0)]  # neither has a vector
+    half_step, sent = foldin._half_step, []
+    monkeypatch.setattr(foldin, "_half_step", lambda *args: sent.append(half_step(*args)) or sent[-1])
+    monkeypatch.setattr(foldin, "BLOCK_PAIRS", 100)
+    u_out, i_out = foldin.warm_start(
+        spark.createDataFrame([*ratings, (None, 3, 2.0), (3, None, 2.0)], "user_id int, item_id int, rating double"),
+        spark.createDataFrame(list(users.items()), "id int, features array<float>"),
+        spark.createDataFrame(list(items.items()), "id int, features array<float>"), iterations=2, rank=3,
+    )
+    for _ in range(2):
+        items |= _solve([(i, u, r) for u, i, r in ratings], users, 0.01)
+        users |= _solve(ratings, items, 0.01)
+    for out, want in ((u_out, users), (i_out, items)):
+        got = {r["id"]: r["features"] for r in out.collect()}
+        assert out.count() == len(got) and got.keys() == want.keys()
+        assert all(np.allclose(got[k], v, rtol=1e-4, atol=1e-4) for k, v in want.items())
+    rows = sent[0].collect()
+    assert len({r["block"] for r in rows}) > 4 and len({(r["block"], r["id"]) for r in rows}) == len(rows)
+
+
 def test_warm_start_refit_keeps_every_published_id(spark, data_dir):
     from pyspark.sql import functions as F
 
