@@ -85,7 +85,7 @@ def test_refit_in_blocks_sends_each_vector_once_to_a_block(spark, monkeypatch):
     for out, want in ((u_out, users), (i_out, items)):
         got = {r["id"]: r["features"] for r in out.collect()}
         assert out.count() == len(got) and got.keys() == want.keys()
-        assert all(np.allclose(got[k], v, rtol=1e-4, atol=1e-4) for k, v in want.items())
+        assert all(np.allclose(got[k], v, rtol=1e-6, atol=1e-6) for k, v in want.items())
     rows = sent[0].collect()
     assert len({r["block"] for r in rows}) > 4 and len({(r["block"], r["id"]) for r in rows}) == len(rows)
 
