@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recforge.functions import parsing
-from recforge.operators.sizing import maybe_broadcast
+from recforge.operators.sizing import deal, maybe_broadcast
 
 
-def ratings_profile(unified: DataFrame) -> DataFrame:
+def ratings_profile(unified: DataFrame, rows: int = 0) -> DataFrame:
     """Per source: rows, distinct users, items and pairs, repeated pairs and rating spread.
 
     One scan: rows are first reduced to one row per (source, user, item) holding the count,
     sum, sum of squares, min and max of its ratings (combined map-side); every figure is then
-    derived from those pair rows, which Spark shuffles once and reuses for the distinct ids.
+    derived from those pair rows, which Spark shuffles once and reuses for the distinct ids. Told about
+    how many ``rows`` there are, it takes as many tasks as they need.
     """
-    pairs = unified.groupBy("source", "user_id", "item_id").agg(
+    pairs = deal(unified, rows, "source", "user_id", "item_id").groupBy("source", "user_id", "item_id").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("rating").alias("_s"),
         F.sum(F.col("rating") * F.col("rating")).alias("_s2"),

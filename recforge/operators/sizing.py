@@ -14,6 +14,8 @@ BROADCAST_BUDGET = 256 * 1024 * 1024
 # The same for joins: while Spark builds a table of rows for one, the driver holds them several times, and it
 # keeps those of earlier steps until its memory is cleaned.
 JOIN_BUDGET = 32 * 1024 * 1024
+# Rows that one task is meant to group.
+TASK_ROWS = 1_000_000
 # Most partitions that a small scan is spread over.
 SPREAD = 64
 
@@ -46,3 +48,13 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     cores = min(SPREAD, df.sparkSession.sparkContext.defaultParallelism)
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal ``df`` by ``keys`` so that no task groups much more than ``TASK_ROWS`` of its ``rows``.
+
+    Where the session's shuffle partitions are enough for that, ``df`` stays as it is: a grouping then combines
+    its rows before the shuffle.
+    """
+    tasks = -(-rows // TASK_ROWS)
+    return df.repartition(tasks, *keys) if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else df

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from recforge.operators import sizing
+from recforge.operators import profile, sizing
 
 
 def _plan(df) -> str:
@@ -25,3 +25,14 @@ def test_broadcast_follows_the_budget(spark):
     assert not sizing.fits(df, 100, budget=1000 * 100 - 1)
     assert "broadcast" in _plan(sizing.maybe_broadcast(df, 100, budget=10**9)).lower()
     assert "broadcast" not in _plan(sizing.maybe_broadcast(df, 100, budget=10)).lower()
+
+
+def test_groupings_of_many_rows_get_more_tasks(spark, monkeypatch):
+    few = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    rows = spark.range(0, 20 * few).selectExpr("'log' source", "cast(id % 7 as int) user_id", "cast(id % 5 as int) item_id", "1D rating", "id ts")
+    assert sizing.deal(rows, 10 * few, "user_id") is rows
+    profiled = profile.ratings_profile(rows, 20 * few)
+    assert f"], {2 * few}\n" in _plan(profiled)
+    row = profiled.first()
+    assert (row["n_rows"], row["n_users"], row["n_items"], row["n_pairs"]) == (20 * few, 7, 5, min(35, 20 * few))
