@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recforge.functions import parsing
+from recforge.operators.sizing import deal
 from recforge.sources.text import read_export_folder
 
 RATING_COLS = ["user_id", "item_id", "rating", "ts"]
@@ -138,8 +139,8 @@ def quality_report(parses: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
         [a.select(F.lit(s).alias("source"), "user_id", "item_id", "ts") for s, _, a in parses],
     )
     rows = totals.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
-    # One shuffle of accepted rows, reduced map-side to one row per (source, user, item).
-    pairs = accepted.groupBy("source", "user_id", "item_id").agg(
+    # One shuffle of accepted rows, reduced to one row per (source, user, item): map-side, unless there are very many.
+    pairs = deal(accepted, totals.count(), "source", "user_id", "item_id").groupBy("source", "user_id", "item_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("ts").isNull()).alias("_null_ts")
     )
     acc = pairs.groupBy("source").agg(

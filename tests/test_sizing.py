@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from recforge.operators import profile, sizing
+from recforge.operators import ingest, profile, sizing
 
 
 def _plan(df) -> str:
@@ -33,6 +33,8 @@ def test_groupings_of_many_rows_get_more_tasks(spark, monkeypatch):
     rows = spark.range(0, 20 * few).selectExpr("'log' source", "cast(id % 7 as int) user_id", "cast(id % 5 as int) item_id", "1D rating", "id ts")
     assert sizing.deal(rows, 10 * few, "user_id") is rows
     profiled = profile.ratings_profile(rows, 20 * few)
-    assert f"], {2 * few}\n" in _plan(profiled)
-    row = profiled.first()
-    assert (row["n_rows"], row["n_users"], row["n_items"], row["n_pairs"]) == (20 * few, 7, 5, min(35, 20 * few))
+    reported = ingest.quality_report([("log", rows, rows)])
+    for df in (profiled, reported):
+        assert f"], {2 * few}\n" in _plan(df)
+        row = df.first()
+        assert (row["n_rows"], row["n_users"], row["n_items"], row["n_pairs"]) == (20 * few, 7, 5, min(35, 20 * few))
